@@ -1,0 +1,29 @@
+"""Join helpers that broadcast only sides of a proven size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every task. The sides
+# passed here are projected to a few narrow columns first, so this bounds the
+# broadcast to tens of megabytes.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
+    side is large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` when its size is checked to be small.
+
+    Beyond the limit the side is returned unhinted, and Spark plans a shuffle
+    join (with adaptive skew splitting) instead.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
