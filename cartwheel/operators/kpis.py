@@ -78,7 +78,7 @@ CATALOG: tuple[Kpi, ...] = (
         "100 * customers with >= 2 sold orders / customers with any", "Customer",
         "Cancelled orders excluded", "Marketing", "Customers"),
     Kpi("product_margin", "Product Margin", "products",
-        lambda: F.avg(F.when(flag(F.col("is_active")), F.col("margin_pct"))).cast("double"),
+        lambda: F.avg(F.when(flag(F.col("is_active")), F.col("margin_pct").cast("double"))),
         "Unweighted mean margin fraction of the active catalogue.",
         "avg(margin_pct) over active products", "Product", "Active products only",
         "Merchandising", "Products"),
