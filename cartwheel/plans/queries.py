@@ -41,8 +41,9 @@ from ..operators.reports import (kpi_daily_metrics as build_daily,
                                  rpt_product_performance as build_rpt_products)
 from ..operators.sources_audit import freshness, key_profile, union_all
 from ..session import run_dir
-from ..sources import (ACCEPTED_VALUES, KEYED_SOURCES, REQUIRED_COLUMNS, SOURCE_KEYS,
+from ..sources import (ACCEPTED_VALUES, KEYED_SOURCES, RAW_SCHEMAS, REQUIRED_COLUMNS, SOURCE_KEYS,
                        SOURCE_NAMES, TableStore, read_source)
+from .. import streaming
 from . import warehouse
 
 BUILD_TIME = dt.datetime(2026, 1, 1)
@@ -487,3 +488,24 @@ def warehouse_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.test_run(spark, base_dir, run_dir(spark, "warehouse"), as_of=BUILD_TIME)
+
+
+# --- streams --------------------------------------------------------------------------------------
+
+def stream_orders_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream raw orders into an upserted table of each order's newest version."""
+    store = streaming.orders_latest_state(spark, base_dir, run_dir(spark, "streams"))
+    return store.read("orders_latest")
+
+
+def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream raw orders into per-day revenue and order counts, late versions included."""
+    store = streaming.daily_revenue(spark, base_dir, run_dir(spark, "streams"))
+    return store.read("daily_revenue")
+
+
+def stream_order_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream raw lines into a deduplicated clean table; invalid lines are quarantined."""
+    out = streaming.order_lines_quarantine(spark, base_dir, run_dir(spark, "streams"))
+    schema = RAW_SCHEMAS["raw_order_items"]
+    return streaming.read_batches(spark, f"{out}/clean_lines", schema.fieldNames(), schema)
