@@ -56,7 +56,8 @@ def equals(c: str | Column, value: str) -> Column:
 
 
 def date_text(c: str | Column) -> Column:
-    return F.date_format(col(c), "yyyy-MM-dd")
+    """A date as ``yyyy-MM-dd`` text (the cast is faster than a format pattern)."""
+    return col(c).cast("date").cast("string")
 
 
 def surrogate_key(*parts: str | Column) -> Column:

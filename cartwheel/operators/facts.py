@@ -68,15 +68,17 @@ def line_fact(raw_lines: DataFrame, raw_orders: DataFrame, raw_products: DataFra
     already been size-checked for broadcasting; ``product_how="inner"`` keeps
     only lines of known products.
     """
-    lines = raw_lines.select(*LINE_COLUMNS, *line_amounts())
     orders = _order_context(sold_orders(raw_orders))
     products = products_side if products_side is not None else small_side(
         product_attributes(raw_products))
-    joined = (lines.join(orders, "order_id", "inner")
+    # Derived amounts are computed after the join: the shuffle then carries the
+    # narrow raw columns, and the arithmetic runs in the parallel post-shuffle stage.
+    joined = (raw_lines.select(*LINE_COLUMNS).join(orders, "order_id", "inner")
               .join(products, "product_id", product_how))
     cost = (F.col("quantity") * F.col("product_unit_cost")).cast(LINE_AMOUNT)
     return joined.select(
-        "*",
+        *LINE_COLUMNS, *line_amounts(),
+        *[c for c in joined.columns if c not in LINE_COLUMNS],
         date_key("order_date").alias("date_key"),
         cost.alias("cost_total"),
         (F.col("net_line_total") - cost).cast(LINE_AMOUNT).alias("profit"),
@@ -100,13 +102,12 @@ def fact_order_items(raw_lines: DataFrame, raw_orders: DataFrame,
 def int_order_items_enriched(raw_lines: DataFrame, raw_orders: DataFrame,
                              raw_products: DataFrame) -> DataFrame:
     """Every line, cancelled and orphaned too, with order context and product attributes."""
-    lines = raw_lines.select(*LINE_COLUMNS, *line_amounts())
     orders = _order_context(raw_orders).drop("is_completed", "is_returned_or_cancelled")
     products = small_side(product_attributes(raw_products))
-    joined = (lines.join(orders, "order_id", "left")
+    joined = (raw_lines.select(*LINE_COLUMNS).join(orders, "order_id", "left")
               .join(products, "product_id", "left"))
     return joined.select(
-        *LINE_COLUMNS, "has_discount", "discount_amount", "gross_line_total", "net_line_total",
+        *LINE_COLUMNS, *line_amounts(),
         "order_date", "customer_id", "order_status",
         equals("order_status", "delivered").alias("is_completed"),
         flag(F.col("order_status").isin("returned", "cancelled"))
