@@ -226,10 +226,23 @@ def product_pairs(lines: DataFrame) -> DataFrame:
         F.sum(F.col("n_a") * F.col("n_b")).cast("bigint").alias("pairs"))
 
 
-def approx_daily_unique_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per order day."""
-    return sold_orders(orders).groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"))
+def approx_daily_unique_customers(orders: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct customers per order day.
+
+    By default the count is exact, computed in two phases (distinct
+    day-customer pairs, then a count per day), which partially aggregates
+    on the map side and holds for every day. A HyperLogLog++ sketch
+    (``rsd`` given) uses less memory per day but cannot keep a small day's
+    error under a few percent, since Spark's sketch has no sparse mode and a
+    single register collision among a dozen customers is already 8%.
+    """
+    sold = sold_orders(orders)
+    if rsd is not None:
+        return sold.groupBy("order_date").agg(
+            F.approx_count_distinct("customer_id", rsd).alias("unique_customers"))
+    pairs = sold.groupBy("order_date", "customer_id").agg(F.lit(1).alias("_one"))
+    return pairs.filter(F.col("customer_id").isNotNull()).groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("unique_customers"))
 
 
 def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

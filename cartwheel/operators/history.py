@@ -110,7 +110,8 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,
     Inner equi-join on ``key`` with the validity range as a residual
     condition (``valid_from <= t`` and ``t < valid_to`` or open), so Spark
     plans a hash or sort-merge join; facts before the first version drop out.
-    With non-overlapping versions no fact is duplicated.
+    With non-overlapping versions no fact is duplicated. Attached columns
+    replace fact columns of the same name.
     """
     h = history.select(F.col(key).alias("_hkey"), "valid_from", "valid_to",
                        *[F.col(c).alias(f"_h_{c}") for c in columns])
@@ -119,7 +120,8 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,
             & (t >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (midnight(t) < F.col("valid_to"))))
     joined = facts.join(h, cond, "inner")
-    return joined.select(*facts.columns, *[F.col(f"_h_{c}").alias(c) for c in columns])
+    kept = [c for c in facts.columns if c not in columns]
+    return joined.select(*kept, *[F.col(f"_h_{c}").alias(c) for c in columns])
 
 
 def status_since(history: DataFrame, status: str) -> DataFrame:

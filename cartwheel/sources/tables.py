@@ -60,6 +60,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for an unquoted empty field while reading; never expected in real text.
+NULL_MARKER = "\u0000<null>\u0000"
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load headed CSV seed files as a typed table.
 
@@ -67,7 +71,10 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     and case are kept, and ``NA`` is ordinary text. A row that does not parse
     against ``schema`` fails the job (FAILFAST); nothing is inferred.
     """
+    # The CSV parser reports an unquoted empty field as the null marker and a
+    # quoted "" as the empty value; giving NULL a private marker keeps the two apart.
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("nullValue", NULL_MARKER).option("emptyValue", "")
             .option("mode", "FAILFAST").option("enforceSchema", "false")
             .csv(path))
 
