@@ -267,3 +267,15 @@ def top_products(lines: DataFrame, k: int = 20) -> DataFrame:
     counts = (lines.filter(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")))
     return counts.orderBy(F.col("lines").desc(), F.col("product_id").asc()).limit(k)
+
+
+def revenue_by_store_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Monthly revenue and order rows of sold orders per store type.
+
+    Orders of unknown or missing stores form the NULL store type. Stores are
+    a reference table; they are broadcast after a size check.
+    """
+    types = small_side(stores.select("store_id", "store_type"))
+    return (sold_orders(orders).join(types, "store_id", "left")
+            .groupBy(month_start("order_date").alias("month_start"), "store_type")
+            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))

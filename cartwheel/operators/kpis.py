@@ -165,3 +165,14 @@ def kpi_catalog(spark: SparkSession) -> DataFrame:
         rows, "kpi_name string, kpi_display_name string, business_definition string, "
               "formula string, grain string, filters string, owner string, "
               "sla_notes string, category string")
+
+
+def kpi_cards(scorecard: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Scorecard values labelled for dashboard cards with the catalogue's names.
+
+    The catalogue has one row per KPI, a fixed bound, so it is broadcast.
+    """
+    labels = F.broadcast(catalog.select("kpi_name", "kpi_display_name", "category",
+                                        "business_definition"))
+    return scorecard.join(labels, "kpi_name", "left").select(
+        "kpi_name", "kpi_display_name", "category", "value", "business_definition")

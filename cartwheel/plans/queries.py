@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analyses, kpis, staging
-from ..operators.dimensions import (dim_customer_scd1 as build_scd1, dim_product_snowflake as
+from ..operators.dimensions import (dim_date_for, dim_customer_scd1 as build_scd1, dim_product_snowflake as
                                     build_snowflake, dim_product_star as build_star,
                                     dim_store as build_store, int_product_snowflake as
                                     build_int_snowflake)
@@ -256,6 +256,11 @@ kpi_product_margin = _category_product_kpi("product_margin")
 kpi_active_product_count = _category_product_kpi("active_product_count")
 
 
+def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-history KPI values with display names, categories and definitions."""
+    return kpis.kpi_cards(kpi_scorecard(spark, base_dir), kpis.kpi_catalog(spark))
+
+
 def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     lines, orders, products = _src(spark, base_dir, "raw_order_items", "raw_orders",
                                    "raw_products")
@@ -305,6 +310,16 @@ def snowflake_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
                                       categories, REVENUE_SINCE)
 
 
+def revenue_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, stores = _src(spark, base_dir, "raw_orders", "raw_stores")
+    return analyses.revenue_by_store_type(orders, stores)
+
+
+def calendar_for_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar dimension spanning the first to the last order date."""
+    return dim_date_for(read_source(spark, base_dir, "raw_orders"))
+
+
 def revenue_by_fiscal_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.revenue_by_fiscal_quarter(orders, FISCAL_YEAR_START)
