@@ -10,6 +10,7 @@ return the stored table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -485,11 +486,12 @@ def raw_source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the eight sources with their declared schemas, land them as typed
     tables, and profile the landed tables' keys."""
     store = TableStore(spark, run_dir(spark, "landing"))
-    profiles = []
-    for name in SOURCE_NAMES:
-        store.write(name, read_source(spark, base_dir, name))
-        profiles.append(key_profile(name, store.read(name), SOURCE_KEYS[name]))
-    return union_all(profiles)
+    with ThreadPoolExecutor(max_workers=warehouse.DEFAULT_THREADS) as pool:
+        for future in [pool.submit(store.write, name, read_source(spark, base_dir, name))
+                       for name in SOURCE_NAMES]:
+            future.result()
+    return union_all([key_profile(name, store.read(name), SOURCE_KEYS[name])
+                      for name in SOURCE_NAMES])
 
 
 def source_freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ checks read the stored facts back instead of recomputing them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ..operators.sources_audit import union_all
 from ..operators.staging import stg_orders
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
+DEFAULT_THREADS = 4
 
 # Stored models in the order they are built; facts are partitioned by year.
 STORED_MODELS = ("dim_date", "dim_store", "dim_product_star", "dim_product_snowflake",
@@ -54,17 +56,31 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.datet
         raw["raw_products"], raw["raw_order_items"], raw["raw_orders"])
 
 
+def write_all(store: TableStore, models, threads: int = DEFAULT_THREADS) -> None:
+    """Write (name, DataFrame) pairs, up to ``threads`` Spark jobs at a time.
+
+    Stored models depend only on the raw sources, so they can be written
+    concurrently; each still becomes current only when its own write has
+    succeeded. The first failure is raised after the running writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = [pool.submit(store.write, name, df, PARTITIONED.get(name, ()))
+                   for name, df in models]
+        for future in futures:
+            future.result()
+
+
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
-                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                 as_of: dt.datetime = DEFAULT_AS_OF, threads: int = DEFAULT_THREADS) -> DataFrame:
     """Rebuild every stored model from ``raw_dir`` into ``warehouse_dir``.
 
-    Returns one row per stored model with its row count, counted from the
-    stored table (Parquet row counts come from file footers).
+    Models are built from lazily staged views and written with up to
+    ``threads`` concurrent jobs. Returns one row per stored model with its
+    row count, counted from the stored table.
     """
     store = TableStore(spark, warehouse_dir)
     raw = read_sources(spark, raw_dir, *SOURCE_NAMES)
-    for name, df in build_models(spark, raw, as_of):
-        store.write(name, df, PARTITIONED.get(name, ()))
+    write_all(store, list(build_models(spark, raw, as_of)), threads)
     return union_all([
         store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("model_name"), "row_count")
