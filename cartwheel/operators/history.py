@@ -8,8 +8,9 @@ Two type 2 dimensions are offered:
 - ``customer_history`` follows the documented design: contiguous validity
   ranges built from the change log, with no gaps or overlaps per customer.
 
-Both are built with one shuffle by customer_id (a window), never by joining
-every version of a customer to every other.
+Both are built without joining every version of a customer to every other;
+the documented history reduces the change log per customer and day before
+its one window per customer.
 """
 
 from __future__ import annotations
@@ -69,13 +70,20 @@ def customer_history(raw_customers: DataFrame, customer_updates: DataFrame) -> D
     they start are dropped, which also removes exact repeats of a change.
     Changes of unknown customers are ignored.
 
-    Change rows and current rows are unioned and ordered in one window per
-    customer, so the whole build is a single shuffle by customer_id.
+    Only the first change of a customer's day (in that order) can open a
+    version that lasts; the later ones of the same day would start and end
+    on that day. So the log is first reduced to one row per customer and day
+    with a partially aggregated minimum, which keeps a customer with a very
+    long log from gathering all of it in one task. The per-day rows and the
+    current rows then meet in one window per customer, bounded by the number
+    of days with changes.
     """
-    changes = customer_updates.select(
-        "customer_id", F.col("email_change_date").alias("changed_on"),
-        F.col("old_email").alias("email"), F.col("old_status").alias("status"),
-        F.col("old_region").alias("region"),
+    first_of_day = customer_updates.groupBy(
+        "customer_id", F.col("email_change_date").alias("changed_on")
+    ).agg(F.min(F.struct(F.col("old_email").alias("email"), F.col("old_status").alias("status"),
+                         F.col("old_region").alias("region"))).alias("_old"))
+    changes = first_of_day.select(
+        "customer_id", "changed_on", "_old.email", "_old.status", "_old.region",
         F.lit(None).cast("decimal(12,2)").alias("lifetime_value"),
         F.lit(None).cast("date").alias("signup_date"), F.lit(False).alias("is_current"))
     current = raw_customers.select(
@@ -84,9 +92,7 @@ def customer_history(raw_customers: DataFrame, customer_updates: DataFrame) -> D
         F.lit(True).alias("is_current"))
     rows = changes.unionByName(current)
     per_customer = Window.partitionBy("customer_id")
-    ordered = per_customer.orderBy(
-        F.col("changed_on").asc_nulls_last(), F.col("email").asc_nulls_first(),
-        F.col("status").asc_nulls_first(), F.col("region").asc_nulls_first())
+    ordered = per_customer.orderBy(F.col("changed_on").asc_nulls_last())
     ranged = rows.select(
         "*",
         F.max("signup_date").over(per_customer).alias("_signup"),
