@@ -511,14 +511,12 @@ def warehouse_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_orders_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream raw orders into an upserted table of each order's newest version."""
-    store = streaming.orders_latest_state(spark, base_dir, run_dir(spark, "streams"))
-    return store.read("orders_latest")
+    return streaming.orders_latest_state(spark, base_dir, run_dir(spark, "streams"))
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream raw orders into per-day revenue and order counts, late versions included."""
-    store = streaming.daily_revenue(spark, base_dir, run_dir(spark, "streams"))
-    return store.read("daily_revenue")
+    return streaming.daily_revenue(spark, base_dir, run_dir(spark, "streams"))
 
 
 def stream_order_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the raw tables."""
 
 from .jobs import (daily_revenue, line_problems, order_lines_quarantine, orders_latest_state,
-                   read_batches, stream_source)
+                   read_batches, read_partitioned, stream_source, upsert_partitions)
 
 __all__ = ["daily_revenue", "line_problems", "order_lines_quarantine", "orders_latest_state",
-           "read_batches", "stream_source"]
+           "read_batches", "read_partitioned", "stream_source", "upsert_partitions"]

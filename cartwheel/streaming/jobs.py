@@ -2,9 +2,10 @@
 
 Each job reads a raw table as a file stream, keeps what must be remembered
 across micro-batches in Spark's checkpointed state store, and writes each
-batch's effect to stored tables in ``foreachBatch``. A batch's write is
-tagged with its batch id, so a batch that is replayed after a restart from
-the checkpoint is recognised and not applied twice.
+batch's effect to stored tables in ``foreachBatch``. Every write is
+idempotent: the latest-state table takes the newest version per key, so a
+batch replayed after a restart from the checkpoint changes nothing more, and
+small tables carry the batch id as a commit tag.
 
 - ``orders_latest_state``: an upserted table with the newest version of every
   order, whatever order the versions arrive in.
@@ -18,9 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import is_not_cancelled, small_side
+from ..operators.incremental import latest_per_key
 from ..sources import RAW_SCHEMAS, TableStore
 from ..sources.tables import source_path
 
@@ -54,15 +57,38 @@ def _latest_versions(stream: DataFrame, key: str, version: str,
     return packed.select("_row.*")
 
 
-def _upsert(store: TableStore, name: str, batch: DataFrame, key: str, tag: str,
-            schema) -> DataFrame:
-    """Replace the rows of ``batch``'s keys in table ``name``; returns the new state."""
-    current = store.read(name, schema)
-    keys = batch.select(F.col(key).alias("_k")).distinct()
-    merged = (current.join(keys, F.col(key) == F.col("_k"), "left_anti")
-              .unionByName(batch.select(*current.columns)))
-    store.write(name, merged, tag=tag)
-    return store.read(name)
+def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
+                      batch: DataFrame, key: str, version: str, partition_col: str) -> None:
+    """Upsert ``batch`` into a table partitioned by ``partition_col``.
+
+    Only the partitions the batch touches are read (partition pruning),
+    merged with the batch keeping the newest ``version`` per ``key``, staged,
+    and written back with dynamic partition overwrite; other partitions are
+    not touched. A key must always fall in the same partition. The merge is
+    idempotent, so replaying a batch leaves the table as it was.
+    """
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    rows = batch
+    try:
+        existing = spark.read.schema(batch.schema).parquet(table_path)
+        rows = existing.filter(F.col(partition_col).isin(touched)).unionByName(batch)
+    except AnalysisException:
+        pass  # first batch: the table does not exist yet
+    latest_per_key(rows, key, version).write.mode("overwrite").parquet(staging_path)
+    (spark.read.schema(batch.schema).parquet(staging_path)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table_path))
+
+
+def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType,
+                     columns: tuple[str, ...]) -> DataFrame:
+    """A table written by ``upsert_partitions``; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(table_path).select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).select(*columns)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
@@ -74,75 +100,90 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> TableStore:
-    """Keep table ``orders_latest`` under ``out_dir`` upserted with the newest
-    version of every order; returns the store holding it.
-
-    Processes everything available, then stops; rerunning resumes from the
-    checkpoint and applies only new files.
-    """
-    store = TableStore(spark, out_dir)
-    schema = spark.createDataFrame([], RAW_SCHEMAS["raw_orders"]).select(
-        *LATEST_ORDER_COLUMNS).schema
+def _latest_order_stream(spark: SparkSession, raw_dir: str,
+                         max_files_per_trigger: int | None) -> DataFrame:
     stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger)
     latest = _latest_versions(stream, "order_id", "_loaded_at", LATEST_ORDER_COLUMNS)
+    return latest.withColumn(ORDER_PARTITION, F.trunc("order_date", "month"))
+
+
+ORDER_PARTITION = "order_month"
+
+
+def _latest_schema(spark: SparkSession) -> T.StructType:
+    return (spark.createDataFrame([], RAW_SCHEMAS["raw_orders"])
+            .select(*LATEST_ORDER_COLUMNS, F.trunc("order_date", "month").alias(ORDER_PARTITION))
+            .schema)
+
+
+def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep ``<out_dir>/orders_latest`` upserted with the newest version of every
+    order and return it.
+
+    The table is partitioned by order month (versions of an order share its
+    date), so a batch rewrites only the months it touches. Processes
+    everything available, then stops; rerunning resumes from the checkpoint
+    and applies only new files.
+    """
+    table = f"{out_dir}/orders_latest"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if store.has_tag("orders_latest", tag):
-            return
-        _upsert(store, "orders_latest", batch, "order_id", tag, schema)
+        batch.persist()
+        upsert_partitions(spark, table, f"{out_dir}/_staging/orders_latest/{batch_id}", batch,
+                          "order_id", "_loaded_at", ORDER_PARTITION)
+        batch.unpersist()
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply),
+    _run(_latest_order_stream(spark, raw_dir, max_files_per_trigger).writeStream
+         .outputMode("update").foreachBatch(apply),
          f"{out_dir}/_checkpoints/orders_latest")
-    return store
+    return read_partitioned(spark, table, _latest_schema(spark), LATEST_ORDER_COLUMNS)
 
 
 DAILY_SCHEMA = "order_date date, revenue decimal(22,2), orders bigint"
 
 
 def daily_revenue(spark: SparkSession, raw_dir: str, out_dir: str,
-                  max_files_per_trigger: int | None = None) -> TableStore:
-    """Keep table ``daily_revenue`` under ``out_dir``: per order date, revenue and
-    count of sold orders, counting only each order's newest version.
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep ``daily_revenue`` under ``out_dir``: per order date, revenue and count
+    of sold orders, counting only each order's newest version; returns it.
 
-    Each batch upserts the newest versions into ``orders_latest`` and then
-    recomputes only the days that the batch's orders fall on (before and
-    after the new version), replacing those days in ``daily_revenue``.
+    Each batch upserts the newest versions into the month-partitioned
+    latest-state table, then recomputes only the days its orders fall on
+    from that table's touched months, and replaces those days in the daily
+    table (a small table of one row per day, versioned with the batch id).
     """
     store = TableStore(spark, out_dir)
-    schema = spark.createDataFrame([], RAW_SCHEMAS["raw_orders"]).select(
-        *LATEST_ORDER_COLUMNS).schema
+    table = f"{out_dir}/orders_latest"
+    latest_schema = _latest_schema(spark)
     daily_schema = spark.createDataFrame([], DAILY_SCHEMA).schema
-    stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger)
-    latest = _latest_versions(stream, "order_id", "_loaded_at", LATEST_ORDER_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if store.has_tag("daily_revenue", tag):
             return
-        previous = store.read("orders_latest", schema)
-        touched_before = previous.join(batch.select("order_id"), "order_id", "left_semi")
-        days = (touched_before.select("order_date").unionByName(batch.select("order_date"))
-                .distinct())
-        if not store.has_tag("orders_latest", tag):
-            orders = _upsert(store, "orders_latest", batch, "order_id", tag, schema)
-        else:
-            orders = store.read("orders_latest")
-        recomputed = (orders.join(days, "order_date", "left_semi")
+        batch.persist()
+        upsert_partitions(spark, table, f"{out_dir}/_staging/orders_latest/{batch_id}", batch,
+                          "order_id", "_loaded_at", ORDER_PARTITION)
+        days = batch.select("order_date", ORDER_PARTITION).distinct()
+        months = [r[0] for r in days.select(ORDER_PARTITION).distinct().collect()]
+        orders = (spark.read.schema(latest_schema).parquet(table)
+                  .filter(F.col(ORDER_PARTITION).isin(months)))
+        recomputed = (orders.join(days.select("order_date"), "order_date", "left_semi")
                       .filter(is_not_cancelled("status"))
                       .groupBy("order_date")
                       .agg(F.sum("total_amount").alias("revenue"),
                            F.count(F.lit(1)).alias("orders")))
         current = store.read("daily_revenue", daily_schema)
-        merged = (current.join(days, "order_date", "left_anti")
+        merged = (current.join(days.select("order_date"), "order_date", "left_anti")
                   .unionByName(recomputed.select(*daily_schema.fieldNames())))
         store.write("daily_revenue", merged, tag=tag)
+        batch.unpersist()
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply),
+    _run(_latest_order_stream(spark, raw_dir, max_files_per_trigger).writeStream
+         .outputMode("update").foreachBatch(apply),
          f"{out_dir}/_checkpoints/daily_revenue")
-    return store
+    return store.read("daily_revenue", daily_schema)
 
 
 LINE_COLUMNS = tuple(RAW_SCHEMAS["raw_order_items"].fieldNames())

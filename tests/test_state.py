@@ -168,25 +168,41 @@ def test_streams_keep_newest_version_across_batches_and_restarts(spark):
     out = fresh_dir()
     _write_order_batches(spark, raw, [
         [("A", "2024-01-01", "delivered", "2024-01-03 00:00:00"),
-         ("B", "2024-01-01", "delivered", "2024-01-01 00:00:00")],
+         ("B", "2024-01-01", "delivered", "2024-01-01 00:00:00"),
+         ("D", "2024-03-01", "delivered", "2024-03-01 00:00:00")],
     ])
-    store = orders_latest_state(spark, raw, out, max_files_per_trigger=1)
-    daily = daily_revenue(spark, raw, out + "/daily", max_files_per_trigger=1)
+    orders_latest_state(spark, raw, out, max_files_per_trigger=1)
+    daily_revenue(spark, raw, out + "/daily", max_files_per_trigger=1)
     # A late, older version of A must not win; B becomes cancelled and leaves its day.
     _write_order_batches(spark, raw, [
         [("A", "2024-01-01", "pending", "2024-01-02 00:00:00"),
          ("B", "2024-01-01", "cancelled", "2024-01-05 00:00:00"),
          ("C", "2024-01-02", "delivered", "2024-01-02 00:00:00")],
     ])
-    store = orders_latest_state(spark, raw, out, max_files_per_trigger=1)
+    latest = orders_latest_state(spark, raw, out, max_files_per_trigger=1)
     daily = daily_revenue(spark, raw, out + "/daily", max_files_per_trigger=1)
-    latest = {r.order_id: r.status for r in store.read("orders_latest").collect()}
-    assert latest == {"A": "delivered", "B": "cancelled", "C": "delivered"}
-    days = {r.order_date: r.orders for r in daily.read("daily_revenue").collect()}
-    assert days == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1}
+    assert {r.order_id: r.status for r in latest.collect()} == {
+        "A": "delivered", "B": "cancelled", "C": "delivered", "D": "delivered"}
+    assert latest.columns == ["order_id", "order_date", "customer_id", "status",
+                              "total_amount", "store_id", "_loaded_at"]
+    days = {r.order_date: r.orders for r in daily.collect()}
+    assert days == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1, dt.date(2024, 3, 1): 1}
     # Restarting with nothing new changes nothing.
     again = orders_latest_state(spark, raw, out, max_files_per_trigger=1)
-    assert again.read("orders_latest").count() == 3
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, latest.collect()))
+
+
+def test_partition_upsert_is_idempotent_and_touches_only_its_partitions(spark):
+    from cartwheel.streaming import read_partitioned, upsert_partitions
+    table, staging = fresh_dir() + "/t", fresh_dir()
+    schema = "k string, v int, p string"
+    upsert_partitions(spark, table, staging + "/0",
+                      spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], schema), "k", "v", "p")
+    batch = spark.createDataFrame([("a", 2, "x"), ("c", 1, "x")], schema)
+    for replay in range(2):
+        upsert_partitions(spark, table, staging + f"/1-{replay}", batch, "k", "v", "p")
+    got = read_partitioned(spark, table, batch.schema, ("k", "v", "p"))
+    assert sorted(map(tuple, got.collect())) == [("a", 2, "x"), ("b", 1, "y"), ("c", 1, "x")]
 
 
 def test_line_quarantine_drops_repeats_across_batches(spark):
