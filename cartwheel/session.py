@@ -29,7 +29,7 @@ RECOMMENDED_CONF = {
     # Shuffles start wide and adaptive execution merges them to ~128 MB
     # partitions, so one setting serves small and very large inputs.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    # Streaming state (latest order versions, seen line ids) lives in RocksDB
+    # Streaming state (the ids of lines already seen) lives in RocksDB
     # on executor disk with changelog checkpoints, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

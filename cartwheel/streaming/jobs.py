@@ -1,11 +1,12 @@
 """Structured Streaming jobs over raw tables as they land.
 
-Each job reads a raw table as a file stream, keeps what must be remembered
-across micro-batches in Spark's checkpointed state store, and writes each
-batch's effect to stored tables in ``foreachBatch``. Every write is
-idempotent: the latest-state table takes the newest version per key, so a
-batch replayed after a restart from the checkpoint changes nothing more, and
-small tables carry the batch id as a commit tag.
+Each job reads a raw table as a file stream (the checkpoint records which
+files were processed) and writes each batch's effect to stored tables in
+``foreachBatch``. Every write is idempotent: the latest-state table keeps the
+newest version per key, merged into the partitions a batch touches, so a
+batch replayed after a restart changes nothing more; small tables carry the
+batch id as a commit tag. Line deduplication keeps the ids it has seen in
+Spark's checkpointed state store.
 
 - ``orders_latest_state``: an upserted table with the newest version of every
   order, whatever order the versions arrive in.
@@ -45,18 +46,6 @@ def stream_source(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
-def _latest_versions(stream: DataFrame, key: str, version: str,
-                     columns: tuple[str, ...]) -> DataFrame:
-    """Streaming aggregate holding the newest row per key in the state store.
-
-    In update mode each batch emits, for every key it touched, the newest
-    row seen so far, so an older version arriving late never wins.
-    """
-    packed = stream.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(version)).alias("_row"))
-    return packed.select("_row.*")
-
-
 def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
                       batch: DataFrame, key: str, version: str, partition_col: str) -> None:
     """Upsert ``batch`` into a table partitioned by ``partition_col``.
@@ -70,16 +59,24 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    rows = batch
+
+    def replace_partitions(rows: DataFrame) -> None:
+        # Range-partitioning on (partition, key) spreads a large partition over
+        # several tasks and packs small ones together, so each touched
+        # partition gets a few files rather than one per task.
+        (rows.repartitionByRange(partition_col, key)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(table_path))
+
     try:
         existing = spark.read.schema(batch.schema).parquet(table_path)
-        rows = existing.filter(F.col(partition_col).isin(touched)).unionByName(batch)
     except AnalysisException:
-        pass  # first batch: the table does not exist yet
+        # First batch: nothing to merge with, and nothing is read from the target.
+        replace_partitions(latest_per_key(batch, key, version))
+        return
+    rows = existing.filter(F.col(partition_col).isin(touched)).unionByName(batch)
     latest_per_key(rows, key, version).write.mode("overwrite").parquet(staging_path)
-    (spark.read.schema(batch.schema).parquet(staging_path)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
+    replace_partitions(spark.read.schema(batch.schema).parquet(staging_path))
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType,
@@ -100,11 +97,16 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _latest_order_stream(spark: SparkSession, raw_dir: str,
-                         max_files_per_trigger: int | None) -> DataFrame:
+def _order_versions(spark: SparkSession, raw_dir: str,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    """Order versions as they land, tagged with the month partition they upsert into.
+
+    No streaming state is kept: the latest-state table itself is the state,
+    and each batch is merged into the months it touches.
+    """
     stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger)
-    latest = _latest_versions(stream, "order_id", "_loaded_at", LATEST_ORDER_COLUMNS)
-    return latest.withColumn(ORDER_PARTITION, F.trunc("order_date", "month"))
+    return stream.select(*LATEST_ORDER_COLUMNS,
+                         F.trunc("order_date", "month").alias(ORDER_PARTITION))
 
 
 ORDER_PARTITION = "order_month"
@@ -134,8 +136,8 @@ def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str,
                           "order_id", "_loaded_at", ORDER_PARTITION)
         batch.unpersist()
 
-    _run(_latest_order_stream(spark, raw_dir, max_files_per_trigger).writeStream
-         .outputMode("update").foreachBatch(apply),
+    _run(_order_versions(spark, raw_dir, max_files_per_trigger).writeStream
+         .outputMode("append").foreachBatch(apply),
          f"{out_dir}/_checkpoints/orders_latest")
     return read_partitioned(spark, table, _latest_schema(spark), LATEST_ORDER_COLUMNS)
 
@@ -180,8 +182,8 @@ def daily_revenue(spark: SparkSession, raw_dir: str, out_dir: str,
         store.write("daily_revenue", merged, tag=tag)
         batch.unpersist()
 
-    _run(_latest_order_stream(spark, raw_dir, max_files_per_trigger).writeStream
-         .outputMode("update").foreachBatch(apply),
+    _run(_order_versions(spark, raw_dir, max_files_per_trigger).writeStream
+         .outputMode("append").foreachBatch(apply),
          f"{out_dir}/_checkpoints/daily_revenue")
     return store.read("daily_revenue", daily_schema)
 
