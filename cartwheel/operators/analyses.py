@@ -279,3 +279,24 @@ def revenue_by_store_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
     return (sold_orders(orders).join(types, "store_id", "left")
             .groupBy(month_start("order_date").alias("month_start"), "store_type")
             .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+
+
+def customer_trend_monthly(orders: DataFrame) -> DataFrame:
+    """Customers with a delivered order per month, against the previous month.
+
+    ``trend`` is Growing, Flat or Declining (NULL for the first month) and
+    ``alert`` flags a decline. The window runs over one row per month.
+    """
+    delivered = orders.filter(equals("status", "delivered") & F.col("customer_id").isNotNull())
+    monthly = (delivered.groupBy(month_start("order_date").alias("month_start"), "customer_id")
+               .agg(F.lit(1).alias("_one"))
+               .groupBy("month_start").agg(F.count(F.lit(1)).alias("total_customers")))
+    prev = F.lag("total_customers").over(Window.orderBy("month_start"))
+    with_prev = monthly.select("month_start", "total_customers",
+                               prev.alias("prev_total_customers"))
+    change = F.col("total_customers") - F.col("prev_total_customers")
+    trend = (F.when(change > 0, "Growing").when(change == 0, "Flat")
+             .when(change < 0, "Declining"))
+    return with_prev.select("month_start", "total_customers", "prev_total_customers",
+                            change.alias("change"), trend.alias("trend"),
+                            F.coalesce(change < 0, F.lit(False)).alias("alert"))

@@ -316,6 +316,12 @@ def revenue_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.revenue_by_store_type(orders, stores)
 
 
+def customer_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly customers with a delivered order and whether they grow, hold or decline."""
+    (orders,) = _src(spark, base_dir, "raw_orders")
+    return analyses.customer_trend_monthly(orders)
+
+
 def calendar_for_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar dimension spanning the first to the last order date."""
     return dim_date_for(read_source(spark, base_dir, "raw_orders"))
