@@ -80,75 +80,101 @@ def _sold_orders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- staging views -------------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw customers with full name, an exact 'active' flag and a coarse acquisition type."""
     return staging.stg_customers(read_source(spark, base_dir, "raw_customers"))
 
 
 def stg_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw products with a status label, margin amount and margin as a fraction of list price."""
     return staging.stg_products(read_source(spark, base_dir, "raw_products"))
 
 
 def stg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw orders with completion, return-or-cancel, express and discount flags and date parts."""
     return staging.stg_orders(read_source(spark, base_dir, "raw_orders"))
 
 
 def stg_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw order lines with a discount flag, per-unit discount, gross and net amounts."""
     return staging.stg_order_items(read_source(spark, base_dir, "raw_order_items"))
 
 
 def stg_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw stores with flagship and international flags and the opening year."""
     return staging.stg_stores(read_source(spark, base_dir, "raw_stores"))
 
 
 def stg_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product categories: id, name and description as landed."""
     return staging.stg_categories(read_source(spark, base_dir, "raw_categories"))
 
 
 def stg_subcategories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product subcategories: id, name and parent category id as landed."""
     return staging.stg_subcategories(read_source(spark, base_dir, "raw_subcategories"))
 
 
 # --- intermediate views, dimensions and facts -----------------------------------------
 
 def int_order_items_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line, cancelled and orphaned too, with order context and product attributes."""
     return build_enriched(*_src(spark, base_dir, "raw_order_items", "raw_orders",
                                 "raw_products"))
 
 
 def int_product_snowflake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products resolved to subcategories by exact name and on to categories, unmatched kept."""
     return build_int_snowflake(*_src(spark, base_dir, "raw_products", "raw_subcategories",
                                      "raw_categories"))
 
 
 def dim_product_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored star product dimension: staged product columns plus category, department and brand
+    copies.
+    """
     return _stored(spark, "dim_product_star",
                    build_star(read_source(spark, base_dir, "raw_products")))
 
 
 def dim_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored store dimension: every staged store column."""
     return _stored(spark, "dim_store", build_store(read_source(spark, base_dir, "raw_stores")))
 
 
 def dim_product_snowflake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored snowflake product dimension: staged columns plus subcategory and category keys and
+    names.
+    """
     return _stored(spark, "dim_product_snowflake", build_snowflake(
         *_src(spark, base_dir, "raw_products", "raw_subcategories", "raw_categories")))
 
 
 def dim_customer_scd1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored type 1 customer dimension, overwritten on each build and stamped with the build
+    time.
+    """
     return _stored(spark, "dim_customer_scd1",
                    build_scd1(read_source(spark, base_dir, "raw_customers"), BUILD_TIME))
 
 
 def dim_customer_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored type 2 customer dimension as the warehouse codes it (current rows plus zero-length
+    change rows).
+    """
     return _stored(spark, "dim_customer_scd2",
                    build_scd2(*_src(spark, base_dir, "raw_customers", "customer_updates")))
 
 
 def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored order-grain fact of sold orders, partitioned by order year."""
     orders = staging.stg_orders(read_source(spark, base_dir, "raw_orders"))
     return _stored(spark, "fact_orders", build_fact_orders(orders), ("order_year",))
 
 
 def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored line-grain fact of sold lines with order context, product attributes, cost and
+    profit, by order year.
+    """
     return _stored(spark, "fact_order_items", build_fact_items(
         *_src(spark, base_dir, "raw_order_items", "raw_orders", "raw_products")),
         ("order_year",))
@@ -161,20 +187,26 @@ def _history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_history_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type 2 customer history with contiguous, non-overlapping validity ranges built from the
+    change log.
+    """
     return _history(spark, base_dir)
 
 
 def order_customer_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sold order with the customer status and region in force on its order date."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.orders_with_customer_as_of(orders, _history(spark, base_dir)).select(
         "order_id", "order_date", "customer_id", "customer_status", "region")
 
 
 def status_since(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every customer now churned, the date that status began."""
     return current_status_since(_history(spark, base_dir), "churned")
 
 
 def revenue_by_region_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by the region each customer was in on the order date."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.revenue_by_region_as_of(orders, _history(spark, base_dir))
 
@@ -200,16 +232,23 @@ def snapshot_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------
 
 def rpt_customer_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored customer report: orders, revenue, dates, tenure, tier and channel per customer."""
     return _stored(spark, "rpt_customer_performance", build_rpt_customers(
         *_src(spark, base_dir, "raw_customers", "raw_orders")))
 
 
 def rpt_product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored product report: orders, units, revenue, cost, profit, customers and margin on cost
+    per product.
+    """
     return _stored(spark, "rpt_product_performance", build_rpt_products(
         *_src(spark, base_dir, "raw_products", "raw_order_items", "raw_orders")))
 
 
 def kpi_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue, orders, average order value, profit, margin, customers, deliveries and
+    returns.
+    """
     return build_daily(*_src(spark, base_dir, "raw_orders", "raw_order_items", "raw_products"))
 
 
@@ -263,6 +302,7 @@ def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All fifteen catalogue KPIs over the whole history as (name, value) rows."""
     lines, orders, products = _src(spark, base_dir, "raw_order_items", "raw_orders",
                                    "raw_products")
     return kpis.kpi_scorecard(sold_orders(orders), line_fact(lines, orders, products),
@@ -272,46 +312,57 @@ def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- declared metrics ------------------------------------------------------------------------
 
 def metric_total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared revenue metric: weekly revenue of sold orders per store."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return metric(orders, "total_revenue", ["store_id"], "week")
 
 
 def metric_total_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared order-count metric: weekly delivered orders per store."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return metric(orders, "total_orders", ["store_id"], "week")
 
 
 def metric_average_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared average metric: monthly mean order total per customer over all order rows."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return metric(orders, "average_order_value", ["customer_id"], "month")
 
 
 def metric_total_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared profit metric: monthly line profit per product category."""
     return metric(_sold_lines(spark, base_dir), "total_profit", ["category"], "month")
 
 
 def metric_profit_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared derived metric: monthly profit as a percent of net revenue per category."""
     return metric(_sold_lines(spark, base_dir), "profit_margin", ["category"], "month")
 
 
 # --- analyses ------------------------------------------------------------------------------
 
 def star_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue and distinct orders by fiscal quarter, customer region and product category."""
     (customers,) = _src(spark, base_dir, "raw_customers")
     return analyses.star_revenue(_sold_lines(spark, base_dir, "inner"), customers)
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue and distinct orders per product category since the start of 2025."""
     return analyses.revenue_by_category(_sold_lines(spark, base_dir), REVENUE_SINCE)
 
 
 def snowflake_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue since the start of 2025 per category name reached through the subcategory
+    table.
+    """
     subcategories, categories = _src(spark, base_dir, "raw_subcategories", "raw_categories")
     return analyses.snowflake_revenue(_sold_lines(spark, base_dir, "inner"), subcategories,
                                       categories, REVENUE_SINCE)
 
 
 def revenue_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue and sold orders per store type."""
     orders, stores = _src(spark, base_dir, "raw_orders", "raw_stores")
     return analyses.revenue_by_store_type(orders, stores)
 
@@ -328,21 +379,26 @@ def calendar_for_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_fiscal_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of sold orders per quarter of fiscal 2024."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.revenue_by_fiscal_quarter(orders, FISCAL_YEAR_START)
 
 
 def customer_revenue_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 customers with the most revenue from sold orders, with their names."""
     orders, customers = _src(spark, base_dir, "raw_orders", "raw_customers")
     return analyses.customer_revenue_ranking(orders, customers, 100)
 
 
 def ltv_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and lifetime revenue per acquisition channel, over all customers and over buyers.
+    """
     orders, customers = _src(spark, base_dir, "raw_orders", "raw_customers")
     return analyses.ltv_by_channel(orders, customers)
 
 
 def avg_units_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold per distinct sold order that has lines."""
     lines, orders = _src(spark, base_dir, "raw_order_items", "raw_orders")
     pairs = lines.select("order_id", "quantity").join(
         sold_orders(orders).select("order_id"), "order_id")
@@ -350,30 +406,36 @@ def avg_units_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_drop_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order days whose revenue fell more than 30% against the previous day with orders."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.revenue_drop_alert(orders, -30.0)
 
 
 def new_customers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers counted on the date of their first delivered order."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.new_customers_daily(orders)
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers per first-order month and months since, with their share of the cohort."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.cohort_retention(orders)
 
 
 def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent of sold orders returned per category, with a quality score and an alert flag."""
     return analyses.return_rate_by_category(_sold_lines(spark, base_dir))
 
 
 def revenue_per_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue per active product in each category with active products."""
     (products,) = _src(spark, base_dir, "raw_products")
     return analyses.revenue_per_sku(_sold_lines(spark, base_dir), products)
 
 
 def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together: line pairs of one order per product pair."""
     lines, orders = _src(spark, base_dir, "raw_order_items", "raw_orders")
     sold = lines.select("order_id", "product_id").join(
         sold_orders(orders).select("order_id"), "order_id")
@@ -381,16 +443,19 @@ def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers of sold orders per order day."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.approx_daily_unique_customers(orders)
 
 
 def approx_order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
     (orders,) = _src(spark, base_dir, "raw_orders")
     return analyses.approx_order_value_percentiles(orders)
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 products on the most order lines."""
     (lines,) = _src(spark, base_dir, "raw_order_items")
     return analyses.top_products(lines, 20)
 
@@ -398,6 +463,7 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- data-quality checks ----------------------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values seen more than once in each keyed raw source, with their counts."""
     parts = []
     for name in KEYED_SOURCES:
         key = SOURCE_KEYS[name]
@@ -408,6 +474,7 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_not_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts of every column the sources declare required."""
     parts = []
     for name, columns in REQUIRED_COLUMNS.items():
         counts = null_counts(read_source(spark, base_dir, name), columns)
@@ -417,6 +484,7 @@ def check_not_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose order id or product id has no parent row."""
     lines, orders, products = _src(spark, base_dir, "raw_order_items", "raw_orders",
                                    "raw_products")
     missing_order = relationships(lines, "order_id", orders, "order_id").select(
@@ -429,6 +497,7 @@ def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values outside the accepted lists of the enumerated source columns, with counts."""
     parts = []
     for table, column, values in ACCEPTED_VALUES:
         bad = accepted_values(read_source(spark, base_dir, table), column, values)
@@ -442,46 +511,56 @@ def _fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_revenue_non_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold orders with a negative total."""
     return revenue_check(_fact_orders(spark, base_dir))
 
 
 def check_profit_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines whose profit is negative or above their net revenue."""
     return profit_check(_sold_lines(spark, base_dir))
 
 
 def check_quantity_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines with a zero or negative quantity."""
     return quantity_check(_sold_lines(spark, base_dir))
 
 
 def check_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines whose order status is outside the known statuses."""
     return order_status_check(_sold_lines(spark, base_dir))
 
 
 def check_customer_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose status is outside the known statuses."""
     return customer_status_check(read_source(spark, base_dir, "raw_customers"),
                                  "customer_status")
 
 
 def check_orphan_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines whose order is missing from the order fact."""
     return orphan_items_check(_sold_lines(spark, base_dir), _fact_orders(spark, base_dir))
 
 
 def check_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold orders whose customer is missing from the customer dimension."""
     return orphan_orders_check(_fact_orders(spark, base_dir),
                                read_source(spark, base_dir, "raw_customers"))
 
 
 def check_order_after_signup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold orders placed before their customer signed up."""
     return after_signup_check(_fact_orders(spark, base_dir),
                               read_source(spark, base_dir, "raw_customers"))
 
 
 def check_scd2_no_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions of the coded type 2 dimension that overlap another version of the customer."""
     return overlaps_check(build_scd2(*_src(spark, base_dir, "raw_customers",
                                            "customer_updates")))
 
 
 def check_scd2_one_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with more than one current row in the coded type 2 dimension."""
     return one_current_check(build_scd2(*_src(spark, base_dir, "raw_customers",
                                               "customer_updates")))
 
@@ -501,15 +580,18 @@ def raw_source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age of each source's newest load at the build time, as pass, warn or error."""
     return union_all([freshness(name, read_source(spark, base_dir, name), BUILD_TIME)
                       for name in SOURCE_NAMES])
 
 
 def warehouse_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and store every warehouse model, then report their row counts."""
     return warehouse.full_refresh(spark, base_dir, run_dir(spark, "warehouse"), BUILD_TIME)
 
 
 def warehouse_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the warehouse, run its ten data tests and store the report."""
     return warehouse.test_run(spark, base_dir, run_dir(spark, "warehouse"), as_of=BUILD_TIME)
 
 

@@ -4,8 +4,9 @@
 dependency order: staging views first (lazy DataFrames), then dimensions,
 facts and reports. Each model is written as a new version of its table and
 becomes current only after the write succeeded, so a failed run leaves the
-previous tables readable. Facts are partitioned by order year. Reports and
-checks read the stored facts back instead of recomputing them.
+previous tables readable. Facts are partitioned by order year. Independent
+models are written concurrently, and the data tests read the stored tables
+back instead of recomputing them.
 """
 
 from __future__ import annotations
