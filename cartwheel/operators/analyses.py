@@ -17,6 +17,7 @@ from ..functions import (equals, fiscal_quarter, month_start, percent, ratio,
                          round_half_up_cents, small_side)
 from .facts import sold_orders
 from .history import as_of_join
+from .kpis import KPIS
 from .staging import full_name
 
 
@@ -300,3 +301,23 @@ def customer_trend_monthly(orders: DataFrame) -> DataFrame:
     return with_prev.select("month_start", "total_customers", "prev_total_customers",
                             change.alias("change"), trend.alias("trend"),
                             F.coalesce(change < 0, F.lit(False)).alias("alert"))
+
+
+REGION_KPIS = ("total_revenue", "total_orders", "average_order_value", "return_rate")
+
+
+def kpis_by_region_monthly(orders: DataFrame, history: DataFrame,
+                           names: tuple[str, ...] = REGION_KPIS) -> DataFrame:
+    """Order KPIs per month and the customer region in force on the order date.
+
+    Sold orders take their customer's region from the point-in-time join, so
+    revenue stays with the region the customer was in when buying; orders
+    before the customer's first version drop out. The KPIs share one
+    aggregation pass.
+    """
+    sold = sold_orders(orders).select("order_id", "order_date", "customer_id", "status",
+                                      "total_amount", "shipping_method", "discount_amount")
+    placed = as_of_join(sold, history, "customer_id", "order_date", ["region"])
+    by = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
+          "region"]
+    return placed.groupBy(*by).agg(*[KPIS[n].value().alias(n) for n in names])

@@ -211,6 +211,13 @@ def revenue_by_region_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.revenue_by_region_as_of(orders, _history(spark, base_dir))
 
 
+def kpis_by_region_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue, delivered orders, average order value and return rate per
+    customer region as of the order date."""
+    (orders,) = _src(spark, base_dir, "raw_orders")
+    return analyses.kpis_by_region_monthly(orders, _history(spark, base_dir))
+
+
 def snapshot_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer history as daily snapshot runs on every change date would leave it.
 
