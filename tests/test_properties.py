@@ -154,3 +154,36 @@ def test_documented_history_has_no_gaps_or_overlaps(spark, data_dir):
     from cartwheel.operators.quality import check_scd2_no_overlaps, check_scd2_one_current
     assert check_scd2_no_overlaps(history, strict=True).count() == 0
     assert check_scd2_one_current(history, strict=True).count() == 0
+
+
+def brute_overlaps(versions, strict):
+    found = []
+    for key, cust, start, end in versions:
+        for key_b, cust_b, start_b, end_b in versions:
+            if cust_b != cust or key_b == key:
+                continue
+            if end_b is None and not strict:
+                continue
+            if (end_b is None or start < end_b) and (end is None or end > start_b):
+                found.append((cust, start, end))
+                break
+    return sorted(found, key=str)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from("kl"), st.sampled_from("AB"), st.integers(0, 6),
+                          st.one_of(st.none(), st.integers(0, 8))), max_size=7),
+       st.booleans())
+def test_overlap_check_matches_brute_force(spark, specs, strict):
+    from cartwheel.operators.quality import check_scd2_no_overlaps
+    day = lambda n: DAY0 + dt.timedelta(days=n)
+    versions = [(f"{k}{s}", c, day(s), None if e is None else dt.datetime.combine(day(e), dt.time()))
+                for k, c, s, e in specs]
+    dim = spark.createDataFrame(
+        versions, "customer_key string, customer_id string, valid_from date, "
+                  "valid_to timestamp_ntz").withColumn("is_current", F.col("valid_to").isNull())
+    got = sorted(((r.customer_id, r.valid_from, r.valid_to)
+                  for r in check_scd2_no_overlaps(dim, strict).collect()), key=str)
+    expected = brute_overlaps([(k, c, dt.datetime.combine(s, dt.time()), e)
+                               for k, c, s, e in versions], strict)
+    assert got == [(c, s.date(), e) for c, s, e in expected]
