@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources import TableStore, read_sources
+from ..sources import TableStore, read_source, read_sources
 from ..sources.schemas import SOURCE_NAMES
 from ..operators.dimensions import (DEFAULT_CALENDAR, dim_customer_scd1, dim_date,
                                     dim_product_snowflake, dim_product_star, dim_store)
@@ -26,7 +26,8 @@ from ..operators.history import dim_customer_scd2
 from ..operators.quality import quality_report, select_tests
 from ..operators.reports import rpt_customer_performance, rpt_product_performance
 from ..operators.sources_audit import union_all
-from ..operators.staging import stg_orders
+from ..operators.staging import (stg_categories, stg_customers, stg_order_items, stg_orders,
+                                 stg_products, stg_stores, stg_subcategories)
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 DEFAULT_THREADS = 4
@@ -88,6 +89,35 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
         for name in STORED_MODELS])
 
 
+STAGING_VIEWS = {
+    "stg_customers": ("raw_customers", stg_customers),
+    "stg_products": ("raw_products", stg_products),
+    "stg_orders": ("raw_orders", stg_orders),
+    "stg_order_items": ("raw_order_items", stg_order_items),
+    "stg_stores": ("raw_stores", stg_stores),
+    "stg_categories": ("raw_categories", stg_categories),
+    "stg_subcategories": ("raw_subcategories", stg_subcategories),
+}
+
+
+def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> list[str]:
+    """Publish the staging views, and the stored models if a warehouse is given,
+    as temporary views for SQL access (``spark.sql("SELECT ... FROM fact_orders")``).
+
+    Views are lazy: staging views read the raw tables, model views the
+    current stored version. Returns the view names.
+    """
+    names = []
+    for view, (source, build) in STAGING_VIEWS.items():
+        build(read_source(spark, raw_dir, source)).createOrReplaceTempView(view)
+        names.append(view)
+    if warehouse_dir is not None:
+        for name, df in stored_models(spark, warehouse_dir).items():
+            df.createOrReplaceTempView(name)
+            names.append(name)
+    return names
+
+
 def stored_models(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     store = TableStore(spark, warehouse_dir)
     return {name: store.read(name) for name in STORED_MODELS}

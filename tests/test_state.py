@@ -227,3 +227,16 @@ def test_line_quarantine_drops_repeats_across_batches(spark):
     assert {r.order_item_id: r.reason for r in quarantined.collect()} == {
         "L2": "non_positive_quantity", "L3": "unknown_product", "L4": "missing_product_id",
         "L5": "missing_line_total"}
+
+
+def test_views_publish_staging_and_stored_models_for_sql(spark, data_dir):
+    from cartwheel.plans import warehouse
+    base = f"{data_dir}/sf0.001"
+    target = fresh_dir()
+    warehouse.full_refresh(spark, base, target, threads=2)
+    names = warehouse.register_views(spark, base, target)
+    assert {"stg_orders", "fact_orders", "dim_date"} <= set(names)
+    sold = spark.sql("SELECT count(*) AS n FROM stg_orders "
+                     "WHERE status IS NOT NULL AND status <> 'cancelled'").first().n
+    assert spark.sql("SELECT count(*) AS n FROM fact_orders").first().n == sold
+    assert spark.sql("SELECT count(*) AS n FROM dim_date").first().n == 1096
