@@ -100,6 +100,9 @@ def test_product_sold_only_on_cancelled_order(spark):
     report = by_key(rpt_product_performance(products, lines, orders), "product_id")
     assert report["P1"].total_revenue == Decimal("6") and report["P1"].unique_customers == 0
     assert report["P2"].total_revenue is None and report["P2"].total_orders == 0
+    sold_only = by_key(rpt_product_performance(products, lines, orders, exclude_cancelled=True),
+                       "product_id")
+    assert sold_only["P1"].total_revenue is None and sold_only["P1"].total_orders == 0
 
 
 def test_customer_tiers(spark):
