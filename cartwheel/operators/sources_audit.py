@@ -54,6 +54,17 @@ def freshness(name: str, df: DataFrame, as_of: dt.datetime, loaded_at: str = "_l
             .select("source_name", "max_loaded_at", "age_hours", status.alias("status")))
 
 
+def row_counts(tables: dict[str, DataFrame], name_col: str = "model_name") -> DataFrame:
+    """One row per table with its row count, as a post-build audit.
+
+    Each count runs on the executors (Parquet tables answer from file
+    footers); only the counts are unioned.
+    """
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias(name_col), "row_count")
+                      for name, df in tables.items()])
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     result = frames[0]
     for f in frames[1:]:

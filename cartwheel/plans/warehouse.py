@@ -15,7 +15,6 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources import TableStore, read_source, read_sources
 from ..sources.schemas import SOURCE_NAMES
@@ -25,7 +24,7 @@ from ..operators.facts import fact_order_items, fact_orders
 from ..operators.history import dim_customer_scd2
 from ..operators.quality import quality_report, select_tests
 from ..operators.reports import rpt_customer_performance, rpt_product_performance
-from ..operators.sources_audit import union_all
+from ..operators.sources_audit import row_counts
 from ..operators.staging import (stg_categories, stg_customers, stg_order_items, stg_orders,
                                  stg_products, stg_stores, stg_subcategories)
 
@@ -83,10 +82,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     store = TableStore(spark, warehouse_dir)
     raw = read_sources(spark, raw_dir, *SOURCE_NAMES)
     write_all(store, list(build_models(spark, raw, as_of)), threads)
-    return union_all([
-        store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("model_name"), "row_count")
-        for name in STORED_MODELS])
+    return row_counts({name: store.read(name) for name in STORED_MODELS})
 
 
 STAGING_VIEWS = {
