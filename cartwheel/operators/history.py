@@ -109,8 +109,31 @@ def customer_history(raw_customers: DataFrame, customer_updates: DataFrame) -> D
     return versions.select(version_key().alias("customer_key"), *HISTORY_COLUMNS[1:])
 
 
+# A key is hot when it holds at least this share of the facts; at most
+# 1 / HOT_KEY_SHARE keys can qualify, which bounds the list kept on the driver.
+HOT_KEY_SHARE = 0.001
+SALT_BUCKETS = 32
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows of ``facts`` (at most 1/share keys).
+
+    Rows are counted per key with map-side partial aggregation; only the
+    qualifying keys, a list of bounded length, reach the driver.
+    """
+    total = facts.count()
+    if total == 0:
+        return []
+    threshold = max(share * total, 1.0)
+    limit = int(1 / share) + 1
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter((F.col("_n") >= threshold) & F.col(key).isNotNull())
+            .select(key).limit(limit).collect()]
+
+
 def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,
-               columns: list[str] | tuple[str, ...]) -> DataFrame:
+               columns: list[str] | tuple[str, ...], salt_hot_keys: bool = True,
+               buckets: int = SALT_BUCKETS) -> DataFrame:
     """Attach the history version in force at each fact's time.
 
     Inner equi-join on ``key`` with the validity range as a residual
@@ -118,6 +141,11 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,
     plans a hash or sort-merge join; facts before the first version drop out.
     With non-overlapping versions no fact is duplicated. Attached columns
     replace fact columns of the same name.
+
+    Keys holding a large share of the facts (a guest account, say) would put
+    all their facts in one join task, so their facts are spread over
+    ``buckets`` salt values and only their versions are copied to every
+    bucket; the result is the same.
     """
     h = history.select(F.col(key).alias("_hkey"), "valid_from", "valid_to",
                        *[F.col(c).alias(f"_h_{c}") for c in columns])
@@ -125,7 +153,18 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,
     cond = ((F.col(key) == F.col("_hkey"))
             & (t >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (midnight(t) < F.col("valid_to"))))
-    joined = facts.join(h, cond, "inner")
+    hot = hot_keys(facts, key) if salt_hot_keys else []
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        facts_salted = facts.withColumn("_salt", F.when(
+            is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))
+        ).otherwise(F.lit(0)))
+        h = h.withColumn("_hsalt", F.explode(F.when(
+            F.col("_hkey").isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))
+        ).otherwise(F.array(F.lit(0)))))
+        joined = facts_salted.join(h, cond & (F.col("_salt") == F.col("_hsalt")), "inner")
+    else:
+        joined = facts.join(h, cond, "inner")
     kept = [c for c in facts.columns if c not in columns]
     return joined.select(*kept, *[F.col(f"_h_{c}").alias(c) for c in columns])
 
