@@ -66,11 +66,27 @@ class TableStore:
             return None
         return row["c"]
 
+    def _committed(self, name: str, version: str):
+        commits = self._commits(name)
+        row = None if commits is None else (
+            commits.filter(F.col("version") == version).select("version", "schema").first())
+        if row is None:
+            raise FileNotFoundError(f"table {name} has no committed version {version}")
+        return row
+
     def current_version(self, name: str) -> str | None:
         """Path of the newest committed version, or None if there is none."""
         current = self._current(name)
         return None if current is None else f"{self.table_dir(name)}/v/{current['version']}"
 
+    def versions(self, name: str) -> DataFrame:
+        """The commit log of ``name``: version, tag and commit time, oldest first."""
+        commits = self._commits(name)
+        if commits is None:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA).select(
+                "version", "tag", "committed_at")
+        return commits.select("version", "tag", "committed_at").orderBy("version")
+
     def has_tag(self, name: str, tag: str) -> bool:
         commits = self._commits(name)
         if commits is None:
@@ -99,14 +115,16 @@ class TableStore:
         record.coalesce(1).write.mode("append").json(f"{self.table_dir(name)}/_commits")
         return path
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of ``name``, with the column order and types it was
-        written with (partition columns included).
+    def read(self, name: str, schema: T.StructType | None = None,
+             version: str | None = None) -> DataFrame:
+        """The current version of ``name`` (or the committed ``version`` given),
+        with the column order and types it was written with, partition columns
+        included.
 
         With ``schema``, an absent table reads as an empty table of that
         schema; without it, an absent table is an error.
         """
-        current = self._current(name)
+        current = self._current(name) if version is None else self._committed(name, version)
         if current is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version in {self.root}")

@@ -29,6 +29,18 @@ def test_store_keeps_previous_version_when_a_write_fails(spark):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
 
 
+def test_store_keeps_earlier_versions_readable(spark):
+    store = TableStore(spark, fresh_dir())
+    store.write("t", spark.createDataFrame([(1,)], "id int"), tag="first")
+    store.write("t", spark.createDataFrame([(2,)], "id int"), tag="second")
+    log = store.versions("t").collect()
+    assert [r.tag for r in log] == ["first", "second"]
+    assert store.read("t").first().id == 2
+    assert store.read("t", version=log[0].version).first().id == 1
+    with pytest.raises(FileNotFoundError):
+        store.read("t", version="nope")
+
+
 def test_store_restores_partitioned_column_order(spark):
     store = TableStore(spark, fresh_dir())
     df = spark.createDataFrame([(2024, "a", 1)], "order_year int, k string, n bigint")
