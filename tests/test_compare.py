@@ -21,3 +21,11 @@ def test_real_differences_are_reported():
     assert diff(["k"], [("a",), ("a",)], ["k"], [("a",)]) is not None
     assert diff(["k"], [("a",)], ["j"], [("a",)]) is not None
     assert diff(["k", "v"], [("a", None)], ["k", "v"], [("a", 0)]) is not None
+
+
+def test_command_line_lists_every_job():
+    from cartwheel.__main__ import jobs
+    found = jobs()
+    assert {"kpi_daily_metrics", "warehouse_test_run", "stream_daily_revenue",
+            "kpi_total_revenue"} <= set(found)
+    assert all(fn.__doc__ for fn in found.values())
