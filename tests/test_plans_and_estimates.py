@@ -90,3 +90,8 @@ def test_top_products_cover_every_clear_leader(spark, data_dir):
             assert pid in got
         if pid in got:
             assert abs(got[pid] - n) <= 0.001 * total
+
+
+def test_date_filter_reaches_the_orders_scan(spark, data_dir):
+    plan = physical_plan(queries.revenue_by_category(spark, f"{data_dir}/sf0.001"))
+    assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
