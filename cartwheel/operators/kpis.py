@@ -129,6 +129,8 @@ def kpi(name: str, frame: DataFrame, by: list[str] | tuple[str, ...] = ()) -> Da
 
     ``frame`` is the KPI's source: sold order rows, sold lines, or products.
     """
+    if name not in KPIS:
+        raise ValueError(f"unknown KPI {name!r}; known: {', '.join(KPIS)}")
     by = list(by)
     if name == "repeat_customer_rate":
         return repeat_customer_rate(frame, by)

@@ -41,6 +41,8 @@ def test_metric_grains_and_dimensions(spark):
         metric(orders, "total_revenue", ["category"], "week")
     with pytest.raises(ValueError):
         metric(orders, "total_revenue", [], "fortnight")
+    with pytest.raises(ValueError, match="unknown metric"):
+        metric(orders, "gross_margin", [], "week")
 
 
 def test_kpis_at_any_grain(spark):
@@ -55,6 +57,8 @@ def test_kpis_at_any_grain(spark):
     assert [k.name for k in kpis.CATALOG][:3] == ["total_revenue", "total_orders",
                                                   "average_order_value"]
     assert kpis.kpi_catalog(spark).count() == 15
+    with pytest.raises(ValueError, match="unknown KPI"):
+        kpis.kpi("net_promoter_score", sold)
 
 
 def test_test_selection_by_tag_and_model():
