@@ -23,7 +23,6 @@ SHIPPING_METHODS = ("standard", "express")
 STORE_TYPES = ("flagship", "standard", "international")
 
 
-
 def hundredth() -> Column:
     """The exact decimal 0.01; multiplying by it keeps decimal arithmetic exact."""
     return F.lit(Decimal("0.01"))

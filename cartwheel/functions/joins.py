@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a dimension may have and still be shipped to every task. The sides
-# passed here are projected to a few narrow columns first, so this bounds the
-# broadcast to tens of megabytes.
+# passed here are projected to a few narrow columns first (ids, names, prices),
+# so at a few hundred bytes per row this bounds a broadcast to tens of
+# megabytes. Reference tables (products, stores, taxonomy) stay far below it;
+# sides that grow with the business (customers) cross it and are shuffled.
 BROADCAST_ROW_LIMIT = 200_000
 
 
