@@ -2,9 +2,9 @@
 
 Each line descends a tree of fixed depth: first by its number of tokens, then
 by its leading tokens. Tokens with a digit (dates, counters, addresses, keys)
-are variable fields and all look alike. At the leaf, the remaining tokens are
-cut into blocks, and a template leaves one block open, so lines that differ in
-a name or a title still meet. Templates are hashed keys: no lines are compared
+are variable fields and all look alike. At the leaf, the tokens are cut into
+thirds, and a template leaves one third open, so lines that differ in a name
+or a title still meet. Templates are hashed keys: no lines are compared
 pairwise, and a template that many documents share costs one partially
 aggregated row per task.
 """
@@ -21,24 +21,27 @@ from cartwheel.llm.common import cut
 VARIABLE_FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 LEADING_TOKENS = 2
-BLOCKS = 4
 MIN_TOKENS = 4
 MIN_TOKENS_FOR_OPEN_BLOCK = 12
 
 
-def _template_keys(tokens: Column, leading: int, blocks: int, open_block_from: int) -> Column:
-    """The template keys of a line: one per block left open, or the whole line when it is short."""
-    count = F.size(tokens)
-    path = F.xxhash64(count, F.slice(tokens, 1, leading))
-    width = F.ceil((count - leading) / blocks).cast("int")
-    rest = [F.xxhash64(F.slice(tokens, leading + 1 + width * b, width)) for b in range(blocks)]
-    opened = [F.xxhash64(path, F.lit(b), *(rest[i] for i in range(blocks) if i != b)) for b in range(blocks)]
-    return F.when(count >= open_block_from, F.array(*opened)).otherwise(F.array(F.xxhash64(tokens)))
+def _template_keys(line: Column, count: Column, leading: int, min_tokens: int, open_block_from: int) -> Column:
+    """The template keys of a line: one per third left open, the whole line when it is short, or none."""
+    third = F.floor(count / 3).cast("int")
+
+    def first(tokens: Column) -> Column:
+        return F.call_function("substring_index", line, F.lit(" "), tokens)
+
+    path = F.xxhash64(count, first(F.lit(leading)))
+    none = F.array().cast("array<long>")
+    return F.when(count < min_tokens, none).when(count < open_block_from, F.array(F.xxhash64(line))).otherwise(F.array(
+        F.xxhash64(path, F.lit(3), first(2 * third)),
+        F.xxhash64(path, F.lit(2), first(third), first(-third)),
+        F.xxhash64(path, F.lit(1), first(-2 * third))))
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         leading_tokens: int = LEADING_TOKENS, blocks: int = BLOCKS,
-                         min_tokens: int = MIN_TOKENS,
+                         leading_tokens: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS,
                          min_tokens_for_open_block: int = MIN_TOKENS_FOR_OPEN_BLOCK) -> DataFrame:
     """``docs`` without lines whose template an earlier document (smaller id) already has.
 
@@ -46,20 +49,23 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     repeats others becomes empty; its row stays. Lines with fewer than
     ``min_tokens`` tokens, which recur by chance, always stay, as do repeats
     within one document. From ``min_tokens_for_open_block`` tokens on, a line
-    also matches when one of ``blocks`` blocks after its leading tokens differs.
+    also matches when its first, middle or last third differs beyond the
+    ``leading_tokens``.
 
     All columns and their order are kept. A missing text stays missing and a
     document without an id keeps its text. Rows that repeat an id count as one
     document. An empty table gives no rows.
     """
     row = [F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("hash")]
-    masked = F.regexp_replace(F.col(text_column), VARIABLE_FIELD, "0")
     lines = (docs.where(F.col(id_column).isNotNull())
-             .select(*row, F.posexplode(F.split(masked, "\n")).alias("line", "words"))
-             .select("id", "hash", "line", F.split(F.btrim("words", F.lit(" \t\r")), " ").alias("tokens"))
-             .where(F.size("tokens") >= min_tokens))
+             .select(*row, F.split(F.col(text_column), "\n").alias("lines"))
+             .select("id", "hash", F.posexplode("lines").alias("line", "words"))
+             .withColumn("words", F.btrim("words", F.lit(" \t\r")))
+             .withColumn("words", F.when(F.col("words").rlike("[0-9]"),
+                                         F.regexp_replace("words", VARIABLE_FIELD, "0")).otherwise(F.col("words")))
+             .withColumn("count", F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1))
     keys = cut(lines.select("id", "hash", "line", F.explode(_template_keys(
-        F.col("tokens"), leading_tokens, blocks, min_tokens_for_open_block)).alias("key")))
+        F.col("words"), F.col("count"), leading_tokens, min_tokens, min_tokens_for_open_block)).alias("key")))
     recurring = (keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                  .where("first < last").select("key", "first"))
     dropped = (keys.join(recurring, "key").where("id > first")
