@@ -60,9 +60,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, alpha:
     """
     if not len(rows):
         return Model(np.empty(0, np.int32), np.empty(0, np.float32), -100.0)
-    shared = np.bincount(np.concatenate(rows), minlength=1 << FEATURE_BITS) >= max(3, len(rows) / 1000)
-    rows = [r[shared[r]] for r in rows]
-    z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
+    seen = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    for row in rows:
+        seen[row] += 1
+    least = max(3, len(rows) / 1000)
+    shared = np.flatnonzero(seen >= least)
+    rows = [np.searchsorted(shared, row[seen[row] >= least]) for row in rows]
+    z, n = np.zeros(len(shared)), np.zeros(len(shared))
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     bias, bias_n = float(np.log(share / (1 - share))), 1.0
 
@@ -83,7 +87,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = PASSES, alpha:
             bias -= 0.05 * error / np.sqrt(bias_n)
     dense = weights(slice(None))
     used = np.flatnonzero(dense)
-    return Model(used.astype(np.int32), dense[used].astype(np.float32), bias)
+    return Model(shared[used].astype(np.int32), dense[used].astype(np.float32), bias)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
