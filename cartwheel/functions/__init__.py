@@ -1,16 +1,14 @@
-"""Column expressions and join helpers shared by the operators."""
+"""Column expressions shared by the operators."""
 
 from .columns import (ACQUISITION_CHANNELS, CUSTOMER_STATUSES, hundredth, ORDER_STATUSES,
                       SHIPPING_METHODS, STORE_TYPES, SURROGATE_NULL, date_key, date_text,
                       equals, fiscal_quarter, flag, guarded_ratio, is_not_cancelled,
                       month_start, ntz, percent, ratio, round_half_up_cents, surrogate_key,
                       week_start)
-from .joins import BROADCAST_ROW_LIMIT, fits_broadcast, small_side
 
 __all__ = [
     "ACQUISITION_CHANNELS", "CUSTOMER_STATUSES", "hundredth", "ORDER_STATUSES",
     "SHIPPING_METHODS", "STORE_TYPES", "SURROGATE_NULL", "date_key", "date_text", "equals",
     "fiscal_quarter", "flag", "guarded_ratio", "is_not_cancelled", "month_start", "ntz", "percent",
-    "ratio", "round_half_up_cents", "surrogate_key", "week_start", "BROADCAST_ROW_LIMIT",
-    "fits_broadcast", "small_side",
+    "ratio", "round_half_up_cents", "surrogate_key", "week_start",
 ]

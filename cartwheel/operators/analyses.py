@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (equals, fiscal_quarter, month_start, percent, ratio,
-                         round_half_up_cents, small_side)
+                         round_half_up_cents)
 from .facts import sold_orders
 from .history import as_of_join
 from .kpis import KPIS
@@ -27,7 +27,7 @@ def star_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     ``lines`` are sold lines of known products; lines of unknown customers
     drop out. Quarters pool all years.
     """
-    regions = small_side(customers.select("customer_id", "region"))
+    regions = customers.select("customer_id", "region")
     return (lines.join(regions, "customer_id", "inner")
             .groupBy(fiscal_quarter("order_date").alias("fiscal_quarter"), "region", "category")
             .agg(F.sum("net_line_total").cast("decimal(38,6)").alias("revenue"),
@@ -35,12 +35,12 @@ def star_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(lines: DataFrame, since: dt.date | None = None) -> DataFrame:
-    """Net revenue and distinct orders per category, optionally from a start date."""
+    """Net revenue and distinct orders per category, optionally from a start date; highest revenue first."""
     if since is not None:
         lines = lines.filter(F.col("order_date") >= F.lit(since))
     return lines.groupBy("category").agg(
         F.sum("net_line_total").cast("decimal(38,6)").alias("revenue"),
-        F.countDistinct("order_id").alias("orders"))
+        F.countDistinct("order_id").alias("orders")).orderBy(F.desc("revenue"), "category")
 
 
 def snowflake_revenue(lines: DataFrame, raw_subcategories: DataFrame,
@@ -52,7 +52,7 @@ def snowflake_revenue(lines: DataFrame, raw_subcategories: DataFrame,
     """
     if since is not None:
         lines = lines.filter(F.col("order_date") >= F.lit(since))
-    taxonomy = small_side(
+    taxonomy = (
         raw_subcategories.select("subcategory_name", "category_id")
         .join(raw_categories.select("category_id", "category_name"), "category_id", "inner"))
     return (lines.join(taxonomy, lines["subcategory"] == taxonomy["subcategory_name"], "inner")
@@ -194,6 +194,7 @@ def return_rate_by_category(lines: DataFrame, alert_above: float = 10.0) -> Data
 def revenue_per_sku(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue per active product, per category with active products.
 
+    ``lines`` are sold lines of known products; others belong to no category.
     Categories compare NULL-safely, so a NULL category is a group of its own.
     """
     revenue = lines.groupBy("category").agg(F.sum("net_line_total").alias("_revenue"))
@@ -227,23 +228,16 @@ def product_pairs(lines: DataFrame) -> DataFrame:
         F.sum(F.col("n_a") * F.col("n_b")).cast("bigint").alias("pairs"))
 
 
-def approx_daily_unique_customers(orders: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct customers per order day.
+def approx_daily_unique_customers(orders: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct customers per order day.
 
-    By default the count is exact, computed in two phases (distinct
-    day-customer pairs, then a count per day), which partially aggregates
-    on the map side and holds for every day. A HyperLogLog++ sketch
-    (``rsd`` given) uses less memory per day but cannot keep a small day's
-    error under a few percent, since Spark's sketch has no sparse mode and a
-    single register collision among a dozen customers is already 8%.
+    One HyperLogLog sketch per day is merged from partial sketches, so the
+    shuffle carries a row per day and task, not per customer. With 14 bits the
+    standard error is below one percent, and small days are counted exactly.
     """
-    sold = sold_orders(orders)
-    if rsd is not None:
-        return sold.groupBy("order_date").agg(
-            F.approx_count_distinct("customer_id", rsd).alias("unique_customers"))
-    pairs = sold.groupBy("order_date", "customer_id").agg(F.lit(1).alias("_one"))
-    return pairs.filter(F.col("customer_id").isNotNull()).groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("unique_customers"))
+    sketch = F.hll_sketch_agg("customer_id", sketch_bits)
+    return sold_orders(orders).groupBy("order_date").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("unique_customers"))
 
 
 def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -273,10 +267,9 @@ def top_products(lines: DataFrame, k: int = 20) -> DataFrame:
 def revenue_by_store_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Monthly revenue and order rows of sold orders per store type.
 
-    Orders of unknown or missing stores form the NULL store type. Stores are
-    a reference table; they are broadcast after a size check.
+    Orders of unknown or missing stores form the NULL store type.
     """
-    types = small_side(stores.select("store_id", "store_type"))
+    types = stores.select("store_id", "store_type")
     return (sold_orders(orders).join(types, "store_id", "left")
             .groupBy(month_start("order_date").alias("month_start"), "store_type")
             .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import date_key, ntz, small_side
+from ..functions import date_key, ntz
 from .staging import stg_customers, stg_products, stg_stores
 
 
@@ -29,14 +29,14 @@ def _resolve_taxonomy(products: DataFrame, raw_subcategories: DataFrame,
                       raw_categories: DataFrame, how: str = "left") -> DataFrame:
     """Products to subcategories by exact name, then to categories by id.
 
-    The taxonomy tables are small reference tables; they are broadcast after a
-    size check. A subcategory name held twice yields two rows per product.
+    The category columns, its id included, come from the category row, so they are
+    NULL when a subcategory names an unknown category. A subcategory name held twice yields two rows per product.
     """
-    categories = small_side(raw_categories.select(
-        "category_id", "category_name", "category_description"))
-    taxonomy = (raw_subcategories.select("subcategory_id", "subcategory_name", "category_id")
-                .join(categories, "category_id", "left"))
-    taxonomy = small_side(taxonomy)
+    categories = raw_categories.select(
+        F.col("category_id").alias("_category"), "category_id", "category_name", "category_description")
+    taxonomy = (raw_subcategories.select("subcategory_id", "subcategory_name",
+                                         F.col("category_id").alias("_category"))
+                .join(categories, "_category", "left"))
     return products.join(
         taxonomy, products["subcategory"] == taxonomy["subcategory_name"], how)
 

@@ -3,8 +3,9 @@
 A sold order is any order row whose status is not NULL and not exactly
 'cancelled'. Repeated order rows are kept, so a line pairs with every sold
 row of its order. Lines join orders on ``order_id`` with a shuffle join (both
-sides grow with the business); products join through a size-checked
-broadcast, which also keeps a hot product from skewing a shuffle.
+sides grow with the business); Spark broadcasts products
+while their measured size is small, which also keeps a hot product from
+skewing a shuffle, and splits skewed partitions beyond that.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import date_key, equals, flag, is_not_cancelled, small_side
+from ..functions import date_key, equals, flag, is_not_cancelled
 from .staging import LINE_AMOUNT, LINE_COLUMNS, line_amounts, margin_amount, margin_fraction
 
 
@@ -59,18 +60,15 @@ def _order_context(orders: DataFrame) -> DataFrame:
 
 
 def line_fact(raw_lines: DataFrame, raw_orders: DataFrame, raw_products: DataFrame,
-              products_side: DataFrame | None = None, product_how: str = "left") -> DataFrame:
+              product_how: str = "left") -> DataFrame:
     """Every pair of a raw line and a sold order row with its order_id.
 
     Product attributes come from a left join (NULL for unknown products);
     ``cost_total`` and ``profit`` are NULL when the product or its cost is
-    unknown. ``products_side`` lets a caller pass a product frame that has
-    already been size-checked for broadcasting; ``product_how="inner"`` keeps
-    only lines of known products.
+    unknown. ``product_how="inner"`` keeps only lines of known products.
     """
     orders = _order_context(sold_orders(raw_orders))
-    products = products_side if products_side is not None else small_side(
-        product_attributes(raw_products))
+    products = product_attributes(raw_products)
     # Derived amounts are computed after the join: the shuffle then carries the
     # narrow raw columns, and the arithmetic runs in the parallel post-shuffle stage.
     joined = (raw_lines.select(*LINE_COLUMNS).join(orders, "order_id", "inner")
@@ -103,7 +101,7 @@ def int_order_items_enriched(raw_lines: DataFrame, raw_orders: DataFrame,
                              raw_products: DataFrame) -> DataFrame:
     """Every line, cancelled and orphaned too, with order context and product attributes."""
     orders = _order_context(raw_orders).drop("is_completed", "is_returned_or_cancelled")
-    products = small_side(product_attributes(raw_products))
+    products = product_attributes(raw_products)
     joined = (raw_lines.select(*LINE_COLUMNS).join(orders, "order_id", "left")
               .join(products, "product_id", "left"))
     return joined.select(

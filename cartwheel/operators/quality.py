@@ -10,9 +10,10 @@ left outer join only to filter its NULLs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import CUSTOMER_STATUSES, ORDER_STATUSES
@@ -140,6 +141,8 @@ class WarehouseTest:
     run: Callable[[dict[str, DataFrame]], DataFrame]
 
 
+REPORT_SCHEMA = "check_name string, tag string, is_critical boolean, violations bigint, status string"
+
 WAREHOUSE_TESTS: tuple[WarehouseTest, ...] = (
     WarehouseTest("check_revenue_non_negative", "kpi_sanity", True, ("fact_orders",),
                   lambda m: check_revenue_non_negative(m["fact_orders"])),
@@ -168,9 +171,12 @@ WAREHOUSE_TESTS: tuple[WarehouseTest, ...] = (
 
 
 def select_tests(tag: str | None = None, model: str | None = None) -> list[WarehouseTest]:
-    """Tests carrying ``tag`` and/or touching ``model``; all tests when both are None."""
+    """Tests carrying ``tag`` and/or touching ``model``; all tests when both are None.
+
+    Critical tests carry ``critical`` as a second tag.
+    """
     return [t for t in WAREHOUSE_TESTS
-            if (tag is None or t.tag == tag) and (model is None or model in t.models)]
+            if (tag is None or t.tag == tag or (tag == "critical" and t.critical)) and (model is None or model in t.models)]
 
 
 def quality_report(models: dict[str, DataFrame], tests: list[WarehouseTest]) -> DataFrame:
@@ -186,7 +192,6 @@ def quality_report(models: dict[str, DataFrame], tests: list[WarehouseTest]) ->
             F.lit(t.name).alias("check_name"), F.lit(t.tag).alias("tag"),
             F.lit(t.critical).alias("is_critical"), "violations",
             F.when(F.col("violations") > 0, "fail").otherwise("pass").alias("status")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    if not parts:
+        return SparkSession.active().createDataFrame([], REPORT_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)

@@ -41,7 +41,7 @@ from ..operators.reports import (kpi_daily_metrics as build_daily,
                                  rpt_customer_performance as build_rpt_customers,
                                  rpt_product_performance as build_rpt_products)
 from ..operators.sources_audit import freshness, key_profile, union_all
-from ..session import run_dir
+from ..session import home_dir
 from ..sources import (ACCEPTED_VALUES, KEYED_SOURCES, RAW_SCHEMAS, REQUIRED_COLUMNS, SOURCE_KEYS,
                        SOURCE_NAMES, TableStore, read_source)
 from .. import streaming
@@ -57,10 +57,10 @@ def _src(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_source(spark, base_dir, n) for n in names]
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame,
+def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame,
             partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the stored table."""
-    store = TableStore(spark, run_dir(spark, "warehouse"))
+    """Replace table ``name`` in the warehouse of ``base_dir`` by ``df`` and return the stored table."""
+    store = TableStore(spark, home_dir(spark, "warehouse", base_dir))
     store.write(name, df, partition_by)
     return store.read(name)
 
@@ -132,20 +132,20 @@ def dim_product_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored star product dimension: staged product columns plus category, department and brand
     copies.
     """
-    return _stored(spark, "dim_product_star",
+    return _stored(spark, base_dir, "dim_product_star",
                    build_star(read_source(spark, base_dir, "raw_products")))
 
 
 def dim_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored store dimension: every staged store column."""
-    return _stored(spark, "dim_store", build_store(read_source(spark, base_dir, "raw_stores")))
+    return _stored(spark, base_dir, "dim_store", build_store(read_source(spark, base_dir, "raw_stores")))
 
 
 def dim_product_snowflake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored snowflake product dimension: staged columns plus subcategory and category keys and
     names.
     """
-    return _stored(spark, "dim_product_snowflake", build_snowflake(
+    return _stored(spark, base_dir, "dim_product_snowflake", build_snowflake(
         *_src(spark, base_dir, "raw_products", "raw_subcategories", "raw_categories")))
 
 
@@ -153,7 +153,7 @@ def dim_customer_scd1(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored type 1 customer dimension, overwritten on each build and stamped with the build
     time.
     """
-    return _stored(spark, "dim_customer_scd1",
+    return _stored(spark, base_dir, "dim_customer_scd1",
                    build_scd1(read_source(spark, base_dir, "raw_customers"), BUILD_TIME))
 
 
@@ -161,21 +161,21 @@ def dim_customer_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored type 2 customer dimension as the warehouse codes it (current rows plus zero-length
     change rows).
     """
-    return _stored(spark, "dim_customer_scd2",
+    return _stored(spark, base_dir, "dim_customer_scd2",
                    build_scd2(*_src(spark, base_dir, "raw_customers", "customer_updates")))
 
 
 def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored order-grain fact of sold orders, partitioned by order year."""
     orders = staging.stg_orders(read_source(spark, base_dir, "raw_orders"))
-    return _stored(spark, "fact_orders", build_fact_orders(orders), ("order_year",))
+    return _stored(spark, base_dir, "fact_orders", build_fact_orders(orders), ("order_year",))
 
 
 def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored line-grain fact of sold lines with order context, product attributes, cost and
     profit, by order year.
     """
-    return _stored(spark, "fact_order_items", build_fact_items(
+    return _stored(spark, base_dir, "fact_order_items", build_fact_items(
         *_src(spark, base_dir, "raw_order_items", "raw_orders", "raw_products")),
         ("order_year",))
 
@@ -240,7 +240,7 @@ def snapshot_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rpt_customer_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored customer report: orders, revenue, dates, tenure, tier and channel per customer."""
-    return _stored(spark, "rpt_customer_performance", build_rpt_customers(
+    return _stored(spark, base_dir, "rpt_customer_performance", build_rpt_customers(
         *_src(spark, base_dir, "raw_customers", "raw_orders")))
 
 
@@ -248,7 +248,7 @@ def rpt_product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored product report: orders, units, revenue, cost, profit, customers and margin on cost
     per product.
     """
-    return _stored(spark, "rpt_product_performance", build_rpt_products(
+    return _stored(spark, base_dir, "rpt_product_performance", build_rpt_products(
         *_src(spark, base_dir, "raw_products", "raw_order_items", "raw_orders")))
 
 
@@ -324,6 +324,12 @@ def metric_total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return metric(orders, "total_revenue", ["store_id"], "week")
 
 
+def metric_total_revenue_daily_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared revenue metric at its finest grain: daily revenue of sold orders per customer."""
+    (orders,) = _src(spark, base_dir, "raw_orders")
+    return metric(orders, "total_revenue", ["customer_id"], "day")
+
+
 def metric_total_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared order-count metric: weekly delivered orders per store."""
     (orders,) = _src(spark, base_dir, "raw_orders")
@@ -438,7 +444,7 @@ def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_per_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net revenue per active product in each category with active products."""
     (products,) = _src(spark, base_dir, "raw_products")
-    return analyses.revenue_per_sku(_sold_lines(spark, base_dir), products)
+    return analyses.revenue_per_sku(_sold_lines(spark, base_dir, "inner"), products)
 
 
 def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -577,7 +583,7 @@ def check_scd2_one_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the eight sources with their declared schemas, land them as typed
     tables, and profile the landed tables' keys."""
-    store = TableStore(spark, run_dir(spark, "landing"))
+    store = TableStore(spark, home_dir(spark, "landing", base_dir))
     with ThreadPoolExecutor(max_workers=warehouse.DEFAULT_THREADS) as pool:
         for future in [pool.submit(store.write, name, read_source(spark, base_dir, name))
                        for name in SOURCE_NAMES]:
@@ -586,6 +592,19 @@ def raw_source_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
                       for name in SOURCE_NAMES])
 
 
+def check_subcategory_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subcategories whose category does not exist; a missing category is not reported."""
+    subcategories, categories = _src(spark, base_dir, "raw_subcategories", "raw_categories")
+    return subcategories.select("subcategory_id", "category_id").where("category_id IS NOT NULL").join(
+        categories.select("category_id"), "category_id", "left_anti").select("subcategory_id", "category_id")
+
+
+def quality_report_by_tag(spark: SparkSession, base_dir: str, tag: str = "critical") -> DataFrame:
+    """The data tests that carry ``tag``, run after building only the models they read."""
+    return warehouse.test_run(spark, base_dir, home_dir(spark, "warehouse", base_dir), tag=tag,
+                              as_of=BUILD_TIME).select("check_name", "violations", "status")
+
+
 def source_freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age of each source's newest load at the build time, as pass, warn or error."""
     return union_all([freshness(name, read_source(spark, base_dir, name), BUILD_TIME)
@@ -594,28 +613,28 @@ def source_freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and store every warehouse model, then report their row counts."""
-    return warehouse.full_refresh(spark, base_dir, run_dir(spark, "warehouse"), BUILD_TIME)
+    return warehouse.full_refresh(spark, base_dir, home_dir(spark, "warehouse", base_dir), BUILD_TIME)
 
 
 def warehouse_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the warehouse, run its ten data tests and store the report."""
-    return warehouse.test_run(spark, base_dir, run_dir(spark, "warehouse"), as_of=BUILD_TIME)
+    return warehouse.test_run(spark, base_dir, home_dir(spark, "warehouse", base_dir), as_of=BUILD_TIME)
 
 
 # --- streams --------------------------------------------------------------------------------------
 
 def stream_orders_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream raw orders into an upserted table of each order's newest version."""
-    return streaming.orders_latest_state(spark, base_dir, run_dir(spark, "streams"))
+    return streaming.orders_latest_state(spark, base_dir, home_dir(spark, "streams", base_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream raw orders into per-day revenue and order counts, late versions included."""
-    return streaming.daily_revenue(spark, base_dir, run_dir(spark, "streams"))
+    return streaming.daily_revenue(spark, base_dir, home_dir(spark, "streams", base_dir))
 
 
 def stream_order_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream raw lines into a deduplicated clean table; invalid lines are quarantined."""
-    out = streaming.order_lines_quarantine(spark, base_dir, run_dir(spark, "streams"))
+    out = streaming.order_lines_quarantine(spark, base_dir, home_dir(spark, "streams", base_dir))
     schema = RAW_SCHEMAS["raw_order_items"]
     return streaming.read_batches(spark, f"{out}/clean_lines", schema.fieldNames(), schema)

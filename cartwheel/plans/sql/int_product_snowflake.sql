@@ -6,7 +6,7 @@ SELECT p.product_id, p.product_name, p.sku, p.category, p.subcategory, p.departm
         sign((p.list_price - p.unit_cost) * 100) * sign(p.list_price)
         * ((abs(CAST((p.list_price - p.unit_cost) * 100 AS BIGINT)) * 20000 + abs(CAST(p.list_price * 100 AS BIGINT)))
            // (2 * abs(CAST(p.list_price * 100 AS BIGINT)))) / 10000.0 AS DECIMAL(24,4)) END AS margin_pct,
-       s.subcategory_id, s.subcategory_name, s.category_id, c.category_name, c.category_description
+       s.subcategory_id, s.subcategory_name, c.category_id, c.category_name, c.category_description
 FROM raw_products p
 LEFT JOIN raw_subcategories s ON p.subcategory = s.subcategory_name
 LEFT JOIN raw_categories c ON s.category_id = c.category_id

@@ -6,7 +6,7 @@ WITH sold AS (SELECT * FROM raw_orders WHERE status IS NOT NULL AND status <> 'c
            l.unit_price * l.quantity * (1 - l.discount_pct * 0.01) - l.quantity * p.unit_cost AS profit
     FROM raw_order_items l
     JOIN sold o ON l.order_id = o.order_id
-    LEFT JOIN raw_products p ON l.product_id = p.product_id),
+    JOIN raw_products p ON l.product_id = p.product_id),
 r AS (SELECT category, sum(net) AS rev FROM lf GROUP BY category),
 a AS (SELECT category, count_if(is_active) AS n FROM raw_products GROUP BY category HAVING count_if(is_active) > 0)
 SELECT a.category, coalesce(r.rev, 0) AS revenue, CAST(a.n AS BIGINT) AS active_products,

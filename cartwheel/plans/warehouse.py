@@ -12,6 +12,7 @@ back instead of recomputing them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,9 @@ def write_all(store: TableStore, models, threads: int = DEFAULT_THREADS) -> None
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
-                 as_of: dt.datetime = DEFAULT_AS_OF, threads: int = DEFAULT_THREADS) -> DataFrame:
-    """Rebuild every stored model from ``raw_dir`` into ``warehouse_dir``.
+                 as_of: dt.datetime = DEFAULT_AS_OF, threads: int = DEFAULT_THREADS,
+                 only: Collection[str] = STORED_MODELS) -> DataFrame:
+    """Rebuild the stored models in ``only`` (all of them by default) from ``raw_dir`` into ``warehouse_dir``.
 
     Models are built from lazily staged views and written with up to
     ``threads`` concurrent jobs. Returns one row per stored model with its
@@ -81,8 +83,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     """
     store = TableStore(spark, warehouse_dir)
     raw = read_sources(spark, raw_dir, *SOURCE_NAMES)
-    write_all(store, list(build_models(spark, raw, as_of)), threads)
-    return row_counts({name: store.read(name) for name in STORED_MODELS})
+    write_all(store, [(n, df) for n, df in build_models(spark, raw, as_of) if n in only], threads)
+    return row_counts({name: store.read(name) for name in STORED_MODELS if name in only})
 
 
 STAGING_VIEWS = {
@@ -114,23 +116,26 @@ def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
     return names
 
 
-def stored_models(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+def stored_models(spark: SparkSession, warehouse_dir: str,
+                  names: Collection[str] = STORED_MODELS) -> dict[str, DataFrame]:
+    """The stored tables of ``names`` (all models by default)."""
     store = TableStore(spark, warehouse_dir)
-    return {name: store.read(name) for name in STORED_MODELS}
+    return {name: store.read(name) for name in names}
 
 
 def test_run(spark: SparkSession, raw_dir: str, warehouse_dir: str,
              tag: str | None = None, model: str | None = None,
              as_of: dt.datetime = DEFAULT_AS_OF, build: bool = True) -> DataFrame:
-    """Build the warehouse (unless ``build`` is False), run its data tests over
-    the stored tables, store the report and return it.
+    """Build the models that the data tests read (unless ``build`` is False), run
+    the tests over the stored tables, store the report and return it.
 
     ``tag`` or ``model`` selects a subset of the tests.
     """
-    if build:
-        full_refresh(spark, raw_dir, warehouse_dir, as_of)
-    models = stored_models(spark, warehouse_dir)
-    report = quality_report(models, select_tests(tag, model))
+    tests = select_tests(tag, model)
+    read = {name for test in tests for name in test.models}
+    if build and read:
+        full_refresh(spark, raw_dir, warehouse_dir, as_of, only=read)
+    report = quality_report(stored_models(spark, warehouse_dir, read), tests)
     store = TableStore(spark, warehouse_dir)
     store.write("data_test_report", report)
     return store.read("data_test_report")

@@ -8,6 +8,7 @@ setting gets a fresh temporary folder, which is what tests and laptop runs use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -89,6 +90,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def home_dir(spark: SparkSession, label: str, source_dir: str) -> str:
+    """The folder under the shared folder where jobs of ``label`` over one source folder keep their state.
+
+    It is the same on every run, so a build replaces the tables of the last
+    one and a stream resumes from its checkpoint.
+    """
+    name = source_dir.rstrip("/")
+    digest = hashlib.sha256(name.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{label}/{name.rsplit('/', 1)[-1]}-{digest}"
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"

@@ -2,16 +2,14 @@
 
 Each job reads a raw table as a file stream (the checkpoint records which
 files were processed) and writes each batch's effect to stored tables in
-``foreachBatch``. Every write is idempotent: the latest-state table keeps the
-newest version per key, merged into the partitions a batch touches, so a
-batch replayed after a restart changes nothing more; small tables carry the
-batch id as a commit tag. Line deduplication keeps the ids it has seen in
-Spark's checkpointed state store.
-
-- ``orders_latest_state``: an upserted table with the newest version of every
-  order, whatever order the versions arrive in.
+``foreachBatch``. A batch writes its rows to a folder of its own, which a
+replay after a restart overwrites with the same rows, so nothing is lost or
+counted twice and no stored row is ever rewritten in place.
+
+- ``orders_latest_state``: the newest version of every order, whatever order
+  the versions arrive in and whatever they change, dates included.
 - ``daily_revenue``: revenue and order counts per order date, recomputed for
-  the days a batch touches; late versions update their day.
+  every day that an order of the batch has or had.
 - ``order_lines_quarantine``: deduplicated valid lines in a clean table,
   invalid lines with a reason in a quarantine table.
 """
@@ -23,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ..functions import is_not_cancelled, small_side
+from ..functions import is_not_cancelled
 from ..operators.incremental import latest_per_key
 from ..sources import RAW_SCHEMAS, TableStore
 from ..sources.tables import source_path
 
+MAX_FILES = 1000  # files per batch, so that a backlog is worked off in bounded steps
 LATEST_ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "status", "total_amount",
                         "store_id", "_loaded_at")
 
@@ -46,48 +45,6 @@ def stream_source(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
-def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
-                      batch: DataFrame, key: str, version: str, partition_col: str) -> None:
-    """Upsert ``batch`` into a table partitioned by ``partition_col``.
-
-    Only the partitions the batch touches are read (partition pruning),
-    merged with the batch keeping the newest ``version`` per ``key``, staged,
-    and written back with dynamic partition overwrite; other partitions are
-    not touched. A key must always fall in the same partition. The merge is
-    idempotent, so replaying a batch leaves the table as it was.
-    """
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-
-    def replace_partitions(rows: DataFrame) -> None:
-        # Range-partitioning on (partition, key) spreads a large partition over
-        # several tasks and packs small ones together, so each touched
-        # partition gets a few files rather than one per task.
-        (rows.repartitionByRange(partition_col, key)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(table_path))
-
-    try:
-        existing = spark.read.schema(batch.schema).parquet(table_path)
-    except AnalysisException:
-        # First batch: nothing to merge with, and nothing is read from the target.
-        replace_partitions(latest_per_key(batch, key, version))
-        return
-    rows = existing.filter(F.col(partition_col).isin(touched)).unionByName(batch)
-    latest_per_key(rows, key, version).write.mode("overwrite").parquet(staging_path)
-    replace_partitions(spark.read.schema(batch.schema).parquet(staging_path))
-
-
-def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType,
-                     columns: tuple[str, ...]) -> DataFrame:
-    """A table written by ``upsert_partitions``; empty when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(table_path).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select(*columns)
-
-
 def _run(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -97,94 +54,76 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _order_versions(spark: SparkSession, raw_dir: str,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    """Order versions as they land, tagged with the month partition they upsert into.
-
-    No streaming state is kept: the latest-state table itself is the state,
-    and each batch is merged into the months it touches.
-    """
-    stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger)
-    return stream.select(*LATEST_ORDER_COLUMNS,
-                         F.trunc("order_date", "month").alias(ORDER_PARTITION))
+def _order_schema() -> T.StructType:
+    return T.StructType([RAW_SCHEMAS["raw_orders"][c] for c in LATEST_ORDER_COLUMNS])
 
 
-ORDER_PARTITION = "order_month"
+def upsert_orders(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add a batch's newest order versions to ``table``; replaying the batch changes nothing."""
+    latest_per_key(batch, "order_id", "_loaded_at").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def _latest_schema(spark: SparkSession) -> T.StructType:
-    return (spark.createDataFrame([], RAW_SCHEMAS["raw_orders"])
-            .select(*LATEST_ORDER_COLUMNS, F.trunc("order_date", "month").alias(ORDER_PARTITION))
-            .schema)
+def read_order_versions(spark: SparkSession, table: str) -> DataFrame:
+    """All versions that ``upsert_orders`` has stored."""
+    return read_batches(spark, table, LATEST_ORDER_COLUMNS, _order_schema())
 
 
 def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``<out_dir>/orders_latest`` upserted with the newest version of every
-    order and return it.
-
-    The table is partitioned by order month (versions of an order share its
-    date), so a batch rewrites only the months it touches. Processes
-    everything available, then stops; rerunning resumes from the checkpoint
-    and applies only new files.
+                        max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
+    """Keep the newest version of every order in ``<out_dir>/orders_latest`` and return it.
+
+    Batches only add versions, and readers take the newest per order, so the
+    cost of a batch follows its own size. Processes everything available, then
+    stops; rerunning resumes from the checkpoint and applies only new files.
     """
     table = f"{out_dir}/orders_latest"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert_partitions(spark, table, f"{out_dir}/_staging/orders_latest/{batch_id}", batch,
-                          "order_id", "_loaded_at", ORDER_PARTITION)
-        batch.unpersist()
-
-    _run(_order_versions(spark, raw_dir, max_files_per_trigger).writeStream
-         .outputMode("append").foreachBatch(apply),
+    stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger).select(*LATEST_ORDER_COLUMNS)
+    _run(stream.writeStream.outputMode("append")
+         .foreachBatch(lambda batch, batch_id: upsert_orders(batch, table, batch_id)),
          f"{out_dir}/_checkpoints/orders_latest")
-    return read_partitioned(spark, table, _latest_schema(spark), LATEST_ORDER_COLUMNS)
+    return latest_per_key(read_order_versions(spark, table), "order_id", "_loaded_at")
 
 
 DAILY_SCHEMA = "order_date date, revenue decimal(22,2), orders bigint"
 
 
+def revenue_of_days(versions: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days that any version of the ``changed`` orders falls on, and their revenue now.
+
+    An order that moved to another day is taken off its old one.
+    """
+    days = versions.join(changed.select("order_id"), "order_id", "left_semi").select("order_date").distinct()
+    there = versions.join(days, "order_date", "left_semi").select("order_id")
+    now = latest_per_key(versions.join(there, "order_id", "left_semi"), "order_id", "_loaded_at")
+    revenue = (now.join(days, "order_date", "left_semi").filter(is_not_cancelled("status"))
+               .groupBy("order_date").agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+    return days, revenue
+
+
 def daily_revenue(spark: SparkSession, raw_dir: str, out_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """Keep ``daily_revenue`` under ``out_dir``: per order date, revenue and count
     of sold orders, counting only each order's newest version; returns it.
 
-    Each batch upserts the newest versions into the month-partitioned
-    latest-state table, then recomputes only the days its orders fall on
-    from that table's touched months, and replaces those days in the daily
-    table (a small table of one row per day, versioned with the batch id).
+    Each batch adds its order versions and replaces the days they touch in the
+    daily table (one row per day, versioned with the batch id).
     """
     store = TableStore(spark, out_dir)
-    table = f"{out_dir}/orders_latest"
-    latest_schema = _latest_schema(spark)
+    table = f"{out_dir}/daily_revenue_orders"
     daily_schema = spark.createDataFrame([], DAILY_SCHEMA).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if store.has_tag("daily_revenue", tag):
             return
-        batch.persist()
-        upsert_partitions(spark, table, f"{out_dir}/_staging/orders_latest/{batch_id}", batch,
-                          "order_id", "_loaded_at", ORDER_PARTITION)
-        days = batch.select("order_date", ORDER_PARTITION).distinct()
-        months = [r[0] for r in days.select(ORDER_PARTITION).distinct().collect()]
-        orders = (spark.read.schema(latest_schema).parquet(table)
-                  .filter(F.col(ORDER_PARTITION).isin(months)))
-        recomputed = (orders.join(days.select("order_date"), "order_date", "left_semi")
-                      .filter(is_not_cancelled("status"))
-                      .groupBy("order_date")
-                      .agg(F.sum("total_amount").alias("revenue"),
-                           F.count(F.lit(1)).alias("orders")))
-        current = store.read("daily_revenue", daily_schema)
-        merged = (current.join(days.select("order_date"), "order_date", "left_anti")
-                  .unionByName(recomputed.select(*daily_schema.fieldNames())))
-        store.write("daily_revenue", merged, tag=tag)
-        batch.unpersist()
-
-    _run(_order_versions(spark, raw_dir, max_files_per_trigger).writeStream
-         .outputMode("append").foreachBatch(apply),
-         f"{out_dir}/_checkpoints/daily_revenue")
+        upsert_orders(batch, table, batch_id)
+        changed = spark.read.schema(_order_schema()).parquet(f"{table}/batch_id={batch_id}")
+        days, revenue = revenue_of_days(read_order_versions(spark, table), changed)
+        others = store.read("daily_revenue", daily_schema).join(days, "order_date", "left_anti")
+        store.write("daily_revenue", others.unionByName(revenue.select(*daily_schema.fieldNames())), tag=tag)
+
+    _run(stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger).select(*LATEST_ORDER_COLUMNS)
+         .writeStream.outputMode("append").foreachBatch(apply), f"{out_dir}/_checkpoints/daily_revenue")
     return store.read("daily_revenue", daily_schema)
 
 
@@ -193,8 +132,8 @@ LINE_COLUMNS = tuple(RAW_SCHEMAS["raw_order_items"].fieldNames())
 
 def line_problems(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with a ``reason``: NULL for valid lines, else why the line is invalid."""
-    known = small_side(products.select(F.col("product_id").alias("_pid"))
-                       .distinct().withColumn("_known", F.lit(True)))
+    known = (products.select(F.col("product_id").alias("_pid"))
+             .distinct().withColumn("_known", F.lit(True)))
     joined = lines.join(known, F.col("product_id") == F.col("_pid"), "left")
     reason = (F.when(F.col("quantity") <= 0, "non_positive_quantity")
               .when(F.col("product_id").isNull(), "missing_product_id")
@@ -204,7 +143,7 @@ def line_problems(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_lines_quarantine(spark: SparkSession, raw_dir: str, out_dir: str,
-                           max_files_per_trigger: int | None = None) -> str:
+                           max_files_per_trigger: int | None = MAX_FILES) -> str:
     """Stream raw lines into ``clean_lines`` and ``quarantined_lines`` under ``out_dir``.
 
     Repeated lines are dropped across batches by the state store (keyed on

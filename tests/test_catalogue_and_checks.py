@@ -115,3 +115,21 @@ def test_key_profile(spark):
     assert (r.row_count, r.null_key_rows, r.repeated_key_rows) == (5, 0, 2)
     r = key_profile("customer_updates", doubled, None).first()
     assert (r.row_count, r.repeated_key_rows) == (5, 0)
+
+
+def test_critical_is_a_second_tag_and_an_unknown_tag_gives_an_empty_report(spark):
+    assert {t.name for t in select_tests(tag="critical")} == {t.name for t in WAREHOUSE_TESTS if t.critical}
+    report = quality_report({}, select_tests(tag="no such tag"))
+    assert report.count() == 0 and "status" in report.columns
+
+
+def test_subcategories_with_unknown_categories(spark, tmp_path):
+    from cartwheel.plans import queries
+    rows(spark, "raw_categories", [dict(category_id="c1", category_name="One")]).write.parquet(
+        f"{tmp_path}/raw_categories.parquet")
+    rows(spark, "raw_subcategories", [
+        dict(subcategory_id="s1", subcategory_name="a", category_id="c1"),
+        dict(subcategory_id="s2", subcategory_name="b", category_id="C1"),
+        dict(subcategory_id="s3", subcategory_name="c")]).write.parquet(f"{tmp_path}/raw_subcategories.parquet")
+    found = queries.check_subcategory_category(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("s2", "C1")]

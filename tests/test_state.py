@@ -204,17 +204,44 @@ def test_streams_keep_newest_version_across_batches_and_restarts(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, latest.collect()))
 
 
-def test_partition_upsert_is_idempotent_and_touches_only_its_partitions(spark):
-    from cartwheel.streaming import read_partitioned, upsert_partitions
-    table, staging = fresh_dir() + "/t", fresh_dir()
-    schema = "k string, v int, p string"
-    upsert_partitions(spark, table, staging + "/0",
-                      spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], schema), "k", "v", "p")
-    batch = spark.createDataFrame([("a", 2, "x"), ("c", 1, "x")], schema)
-    for replay in range(2):
-        upsert_partitions(spark, table, staging + f"/1-{replay}", batch, "k", "v", "p")
-    got = read_partitioned(spark, table, batch.schema, ("k", "v", "p"))
-    assert sorted(map(tuple, got.collect())) == [("a", 2, "x"), ("b", 1, "y"), ("c", 1, "x")]
+def test_streams_follow_an_order_to_another_day_and_month(spark):
+    raw, out = fresh_dir(), fresh_dir()
+    for version in (("A", "2024-01-30", "delivered", "2024-01-30 00:00:00"),
+                    ("A", "2024-01-31", "delivered", "2024-01-31 00:00:00"),
+                    ("A", "2024-02-01", "delivered", "2024-02-01 00:00:00")):
+        _write_order_batches(spark, raw, [[version, ("B", "2024-01-31", "delivered", "2024-01-31 00:00:00")]])
+        latest = {r.order_id: r.order_date for r in orders_latest_state(spark, raw, out).collect()}
+        assert latest == {"A": dt.date.fromisoformat(version[1]), "B": dt.date(2024, 1, 31)}
+        days = {r.order_date: r.orders for r in daily_revenue(spark, raw, out).collect()}
+        expected = {}
+        for day in latest.values():
+            expected[day] = expected.get(day, 0) + 1
+        assert days == expected
+
+
+def test_replayed_order_batch_changes_nothing(spark):
+    from cartwheel.streaming import read_order_versions, upsert_orders
+    table = fresh_dir() + "/orders"
+    columns = ["order_id", "order_date", "customer_id", "status", "total_amount", "store_id", "_loaded_at"]
+    batch = _orders(spark, [("A", "2024-01-01", "delivered", "2024-01-03 00:00:00"),
+                            ("A", "2024-01-01", "pending", "2024-01-02 00:00:00")]).select(*columns)
+    for _ in range(2):
+        upsert_orders(batch, table, 0)
+        assert [r.status for r in read_order_versions(spark, table).collect()] == ["delivered"]
+
+
+def test_stored_jobs_replace_their_table_and_streams_resume(spark, data_dir):
+    from cartwheel.plans import queries
+    from cartwheel.session import home_dir
+    base = f"{data_dir}/sf0.001"
+    home = home_dir(spark, "warehouse", base)
+    assert home == home_dir(spark, "warehouse", base + "/") != home_dir(spark, "warehouse", data_dir + "/sf0.01")
+    first = queries.dim_store(spark, base).count()
+    versions = TableStore(spark, home).versions("dim_store").count()
+    assert queries.dim_store(spark, base).count() == first
+    assert TableStore(spark, home).versions("dim_store").count() == versions + 1
+    orders = queries.stream_orders_latest_state(spark, base).count()
+    assert queries.stream_orders_latest_state(spark, base).count() == orders > 0
 
 
 def test_line_quarantine_drops_repeats_across_batches(spark):
