@@ -42,10 +42,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         hops.append(moving.select("tree", "node", "up"))
         ahead = hop.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                            F.col("total").alias("more"), F.col("steps").alias("further"))
-        hop = cut(hop.join(ahead, ["tree", "up"], "left").select(
+        # Only messages still below a root move on; the others are final.
+        moved = moving.join(ahead, ["tree", "up"]).select(
             "tree", "node", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")))
+            (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps"))
+        hop = cut(hop.where("up is null").unionByName(moved))
 
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "node")
     path = cut(leaves.join(hop.where("up is null"), ["tree", "node"])
