@@ -19,7 +19,8 @@ from cartwheel.llm.common import cut, text_of
 
 LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
-RANGES = 4096  # ranges of the seeded order that are summed before single documents are looked at
+BROADCAST_LEAVES = 100_000  # a leaf is a row of a few short columns
+RANGES = 512  # ranges of the seeded order that are summed before single documents are looked at
 MISSING = "unknown"
 
 # Share of the training tokens per node, relative to its siblings; nodes that
@@ -111,13 +112,20 @@ def mix(docs: DataFrame, tokens: Column, levels: Mapping[str, Column],
     plan = cut(plan.withColumn("epochs", F.least(whole, F.lit(max_epochs)).cast("int"))
                .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens"))))
 
+    # The leaves are stored and counted, so it is known whether every task can
+    # have them all; if not, documents meet their leaf in a shuffle.
+    few = plan.count() <= BROADCAST_LEAVES
+
+    def to_all(leaves: DataFrame) -> DataFrame:
+        return F.broadcast(leaves) if few else leaves
+
     def place(epochs: Column, id_: Column) -> Column:
         return F.xxhash64(F.lit(seed), epochs, id_)
 
     # The last epoch's prefix: whole ranges of the order first, then the
     # documents of the one range in which the budget ends.
     own = list(levels)
-    placed = (rows.join(plan.select(*own, "epochs", "rest"), own)
+    placed = (rows.join(to_all(plan.select(*own, "epochs", "rest")), own)
               .withColumn("place", place(F.col("epochs"), F.col("id")))
               .withColumn("range", F.floor(F.col("place") / (2 ** 64 // RANGES))))
     upto = Window.partitionBy(*own).orderBy("range")
@@ -134,7 +142,7 @@ def mix(docs: DataFrame, tokens: Column, levels: Mapping[str, Column],
     plan = cut(plan.join(cutoff, own, "left").select(*(F.col(n).alias(f"__{n}") for n in own),
                                                      F.col("epochs").alias("__epochs"), F.col("cutoff").alias("__cutoff")))
     last = F.coalesce(place(F.col("__epochs"), F.col(id_column)) <= F.col("__cutoff"), F.lit(False)).cast("int")
-    return (tagged.join(plan, names).withColumn("__times", F.col("__epochs") + last).where("__times > 0")
+    return (tagged.join(to_all(plan), names).withColumn("__times", F.col("__epochs") + last).where("__times > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("__times"))))
             .drop(*names, "__epochs", "__cutoff", "__times"))
 
