@@ -65,10 +65,8 @@ def revenue_by_fiscal_quarter(orders: DataFrame, year_start: dt.date) -> DataFra
     year_end = year_start.replace(year=year_start.year + 1)
     in_year = sold_orders(orders).filter(
         (F.col("order_date") >= F.lit(year_start)) & (F.col("order_date") < F.lit(year_end)))
-    return in_year.groupBy(
-        F.when(F.month("order_date") <= 3, "Q1").when(F.month("order_date") <= 6, "Q2")
-        .when(F.month("order_date") <= 9, "Q3").otherwise("Q4").alias("fiscal_quarter")
-    ).agg(F.sum("total_amount").alias("revenue"))
+    return in_year.groupBy(fiscal_quarter("order_date").alias("fiscal_quarter")).agg(
+        F.sum("total_amount").alias("revenue"))
 
 
 def customer_revenue(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import date_key, ntz
+from ..functions import date_key, fiscal_quarter, ntz
 from .staging import stg_customers, stg_products, stg_stores
 
 
@@ -88,9 +88,8 @@ def calendar_from_range(bounds: DataFrame) -> DataFrame:
         month.isin(11, 12).alias("is_holiday_season"),
         F.trunc(d, "year").alias("fiscal_year_start"),
         F.trunc(d, "month").alias("fiscal_month_start"),
-        F.when(month <= 3, "Q1").when(month <= 6, "Q2").when(month <= 9, "Q3")
-        .otherwise("Q4").alias("fiscal_quarter"),
-        F.when(month <= 6, "H1").otherwise("H2").alias("fiscal_half"),
+        fiscal_quarter(d).alias("fiscal_quarter"),
+        F.concat(F.lit("H"), F.ceil(month / 6).cast("string")).alias("fiscal_half"),
     )
 
 
