@@ -26,15 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without lines that an earlier document has."""
-    return drop_recurring_lines(docs)
+    """All documents, without lines that an earlier document has; ``n_chars`` follows the text that is left."""
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return drop_recurring_lines(docs).withColumn("n_chars", n_chars)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id."""
-    classes = near_duplicates(docs)
-    keep = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").select(docs.columns)
+    """One document of each class of near-duplicates, the one with the smallest id.
+
+    Rows that share an id count as one document, which goes only if none of
+    them stands for its class. Documents without an id all stay.
+    """
+    gone = near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+    return docs.join(gone.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -60,6 +60,25 @@ def test_mixture_of_odd_documents(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_near_copies_leave_one_document_and_all_without_an_id(spark):
+    words = " ".join(f"w{i}" for i in range(50))
+    texts = [(1, words), (2, words), (3, "other text"), (3, words), (4, "other text"), (None, words), (None, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, words), (1, words), (3, "other text"), (3, words), (5, "")]
+
+
+def test_length_follows_the_text_without_repeated_lines(spark):
+    line = "the same line of words in both"
+    docs = spark.createDataFrame([(1, line, 30), (2, f"own\n{line}", 34), (3, None, None)],
+                                 "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in found] == [(line, 30), ("own", 3), (None, None)]
+
+
 def test_pipeline_keeps_columns_and_applies_each_stage(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     documents = spark.read.parquet(f"{base}/documents.parquet")
