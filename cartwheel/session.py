@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -90,6 +90,19 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, without its lineage.
+
+    Used where a costly or iterated frame feeds several later steps. The files
+    survive a lost executor.
+    """
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def home_dir(spark: SparkSession, label: str, source_dir: str) -> str:
     """The folder under the shared folder where jobs of ``label`` over one source folder keep their state.
 

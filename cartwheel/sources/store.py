@@ -7,10 +7,15 @@ log. A failed or interrupted write leaves the previous version current and
 readable. The commit record can carry a tag (a stream batch id, a run time)
 so a job that is retried can see that its write already happened.
 
+A version consists of one or more folders ("parts"). ``replace_parts`` writes
+only new parts and takes the others over from the previous version, so a small
+change to a large table costs what the parts it touches cost.
+
 Layout under the store root::
 
-    <root>/<table>/v/<version>/...      Parquet data, optionally partitioned
-    <root>/<table>/_commits/*.json      one record per committed version
+    <root>/<table>/v/<version>/...              Parquet data, optionally partitioned
+    <root>/<table>/v/<version>/stored_part=.../ the same, written in parts
+    <root>/<table>/_commits/*.json              one record per committed version
 
 Both parts are written with Spark, so the same code works on HDFS, object
 stores and local disks.
@@ -21,8 +26,9 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -32,7 +38,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
 ])
+PART = "stored_part"
 
 
 def _new_version() -> str:
@@ -60,7 +68,7 @@ class TableStore:
         commits = self._commits(name)
         if commits is None:
             return None
-        row = (commits.agg(F.max_by(F.struct("version", "schema"), "version").alias("c"))
+        row = (commits.agg(F.max_by(F.struct("version", "schema", "parts"), "version").alias("c"))
                .first())
         if row is None or row["c"] is None:
             return None
@@ -69,15 +77,19 @@ class TableStore:
     def _committed(self, name: str, version: str):
         commits = self._commits(name)
         row = None if commits is None else (
-            commits.filter(F.col("version") == version).select("version", "schema").first())
+            commits.filter(F.col("version") == version).select("version", "schema", "parts").first())
         if row is None:
             raise FileNotFoundError(f"table {name} has no committed version {version}")
         return row
 
-    def current_version(self, name: str) -> str | None:
-        """Path of the newest committed version, or None if there is none."""
+    def parts(self, name: str) -> list[str]:
+        """The folders of the current version, relative to the table's data folder."""
         current = self._current(name)
-        return None if current is None else f"{self.table_dir(name)}/v/{current['version']}"
+        return [] if current is None else self._parts_of(current)
+
+    @staticmethod
+    def _parts_of(commit) -> list[str]:
+        return [commit["version"]] if commit["parts"] is None else commit["parts"]
 
     def versions(self, name: str) -> DataFrame:
         """The commit log of ``name``: version, tag and commit time, oldest first."""
@@ -94,7 +106,7 @@ class TableStore:
         return commits.filter(F.col("tag") == tag).limit(1).count() > 0
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self._current(name) is not None
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | tuple[str, ...] = (),
               tag: str | None = None) -> str:
@@ -102,33 +114,68 @@ class TableStore:
 
         The data is fully written before the commit record is appended, so
         readers see either the previous version or this one, never a part.
+        Rows of one partition are brought together first, so a partition gets
+        a few large files instead of one from every task.
         """
         version = _new_version()
         path = f"{self.table_dir(name)}/v/{version}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.parquet(path)
+        self._commit(name, version, tag, df.schema)
+        return path
+
+    def replace_parts(self, name: str, df: DataFrame, part: Column, replaced: Collection[str] = (),
+                      tag: str | None = None) -> None:
+        """Commit a version with the rows of ``df`` in place of the ``replaced`` parts of the current one.
+
+        ``part`` names the part of a row with letters, digits and hyphens. All
+        parts that are not replaced stay where they are.
+        """
+        kept = [p for p in self.parts(name) if p not in replaced]
+        version = _new_version()
+        path = f"{self.table_dir(name)}/v/{version}"
+        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        written = self.spark.read.schema(T.StructType([T.StructField(PART, T.StringType())])).parquet(path)
+        new = [f"{version}/{PART}={r[0]}" for r in written.distinct().orderBy(PART).collect()]
+        self._commit(name, version, tag, df.schema, kept + new)
+
+    def _commit(self, name: str, version: str, tag: str | None, schema: T.StructType,
+                parts: list[str] | None = None) -> None:
         record = self.spark.createDataFrame(
-            [(version, tag, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
-              df.schema.json())], COMMIT_SCHEMA)
+            [(version, tag, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), schema.json(), parts)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_dir(name)}/_commits")
-        return path
+
+    def parts_with(self, name: str, keys: DataFrame, key: str) -> list[str]:
+        """The parts of the current version that hold a value of ``keys`` in column ``key``."""
+        current = self._current(name)
+        files = (self._data(name, current, self._parts_of(current))
+                 .select(key, F.col("_metadata.file_path").alias("file"))
+                 .join(keys.select(key), key, "left_semi").select("file").distinct())
+        place = F.regexp_extract("file", rf".*/v/([^/]+(?:/{PART}=[^/]+)?)/", 1)
+        return [r[0] for r in files.select(place).distinct().collect()]
+
+    def _data(self, name: str, commit, parts: Collection[str]) -> DataFrame:
+        written = T.StructType.fromJson(json.loads(commit["schema"]))
+        if not parts:
+            return self.spark.createDataFrame([], written)
+        return self.spark.read.schema(written).parquet(*(f"{self.table_dir(name)}/v/{p}" for p in parts))
 
     def read(self, name: str, schema: T.StructType | None = None,
-             version: str | None = None) -> DataFrame:
+             version: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The current version of ``name`` (or the committed ``version`` given),
         with the column order and types it was written with, partition columns
         included.
 
         With ``schema``, an absent table reads as an empty table of that
-        schema; without it, an absent table is an error.
+        schema; without it, an absent table is an error. ``parts`` limits
+        the read to some of the version's parts.
         """
         current = self._current(name) if version is None else self._committed(name, version)
         if current is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
             return self.spark.createDataFrame([], schema)
-        written = T.StructType.fromJson(json.loads(current["schema"]))
-        path = f"{self.table_dir(name)}/v/{current['version']}"
-        return self.spark.read.schema(written).parquet(path).select(*written.fieldNames())
+        columns = T.StructType.fromJson(json.loads(current["schema"])).fieldNames()
+        return self._data(name, current, self._parts_of(current) if parts is None else parts).select(*columns)

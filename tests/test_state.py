@@ -95,7 +95,7 @@ def test_incremental_load_strict_mark_replacement_and_rerun(spark):
     target = _orders(spark, [("A", "2024-01-01", "delivered", "2024-01-02 00:00:00"),
                              ("A", "2024-01-01", "delivered", "2024-01-02 00:00:00"),
                              ("B", "2024-01-05", "delivered", "2024-01-06 00:00:00")])
-    land(store, "orders", target)
+    land(store, "orders", target, "order_date")
     source = target.unionByName(_orders(spark, [
         ("C", "2024-01-05", "delivered", "2024-01-07 00:00:00"),   # on the mark: skipped
         ("B", "2024-01-09", "returned", "2024-01-10 00:00:00"),    # same key, newer date
@@ -113,6 +113,46 @@ def test_incremental_load_strict_mark_replacement_and_rerun(spark):
     assert looked_back.count() == 4  # absent target loads every key once
 
 
+def _files(store, name):
+    return {r[0] for r in store.read(name).select(F.input_file_name()).distinct().collect()}
+
+
+def test_load_rewrites_only_the_months_with_an_arriving_key(spark):
+    store = TableStore(spark, fresh_dir())
+    start = _orders(spark, [("A", "2024-01-01", "pending", "2024-01-02 00:00:00"),
+                            ("B", "2024-02-05", "pending", "2024-02-06 00:00:00"),
+                            ("C", "2024-03-05", "pending", "2024-03-06 00:00:00")])
+    land(store, "orders", start, "order_date")
+    before = _files(store, "orders")
+    new = _orders(spark, [("D", "2024-03-09", "pending", "2024-03-10 00:00:00")])
+    incremental_load(store, "orders", new, "order_id", "order_date", "_loaded_at")
+    assert before < _files(store, "orders")  # a new key only adds files
+    moved = _orders(spark, [("B", "2024-04-01", "delivered", "2024-04-02 00:00:00")])
+    merged = incremental_load(store, "orders", moved, "order_id", "order_date", "_loaded_at")
+    assert len(before - _files(store, "orders")) == 1  # the month that held B
+    assert sorted((r.order_id, r.status) for r in merged.collect()) == [
+        ("A", "pending"), ("B", "delivered"), ("C", "pending"), ("D", "pending")]
+
+
+def test_load_into_a_table_stored_as_a_whole(spark):
+    store = TableStore(spark, fresh_dir())
+    store.write("orders", _orders(spark, [("A", "2024-01-01", "pending", "2024-01-02 00:00:00"),
+                                          ("B", "2024-01-01", "pending", "2024-01-02 00:00:00")]), ("status",))
+    new = _orders(spark, [("A", "2024-01-02", "delivered", "2024-01-03 00:00:00")])
+    merged = incremental_load(store, "orders", new, "order_id", "order_date", "_loaded_at")
+    assert sorted((r.order_id, r.status) for r in merged.collect()) == [("A", "delivered"), ("B", "pending")]
+
+
+def test_snapshot_leaves_closed_versions_in_place(spark):
+    store = TableStore(spark, fresh_dir())
+    times = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
+    for run_time, ids in zip(times, (["a", "b"], ["a"], ["a", "c"])):
+        before = {p for p in store.parts("snap") if p.endswith("closed")}
+        state = snapshot_run(store, "snap", _snapshot_source(spark, run_time, ids), "customer_id", "updated_at", run_time)
+        assert before <= set(store.parts("snap"))
+    assert state.count() == 5 and state.where("valid_to IS NULL").count() == 2
+
+
 def test_incremental_lookback_picks_up_rows_on_the_mark(spark):
     from cartwheel.operators.incremental import incremental_upsert
     target = _orders(spark, [("B", "2024-01-05", "delivered", "2024-01-06 00:00:00")])
