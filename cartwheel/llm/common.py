@@ -8,22 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cartwheel
-from cartwheel.session import shared_dir
+from cartwheel.session import cut
 
-PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(cartwheel.__file__)))
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, without its lineage.
+__all__ = ["cut", "is_held_out", "table", "text_of"]
 
-    Used where a costly or iterated frame feeds several later steps. The files
-    survive a lost executor, and Spark removes them once nothing refers to them.
-    """
-    context = df.sparkSession.sparkContext
-    folder = shared_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(cartwheel.__file__)))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
