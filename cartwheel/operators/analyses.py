@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import (equals, fiscal_quarter, month_start, percent, ratio,
+from ..functions import (equals, fiscal_quarter, flag, month_start, percent, ratio,
                          round_half_up_cents)
 from .facts import sold_orders
-from .history import as_of_join
+from .history import as_of_join, midnight
 from .kpis import KPIS
 from .staging import full_name
 
@@ -207,21 +207,29 @@ def revenue_per_sku(lines: DataFrame, products: DataFrame) -> DataFrame:
         ratio(total, F.col("active_products")).alias("revenue_per_sku"))
 
 
-def product_pairs(lines: DataFrame) -> DataFrame:
+LARGE_ORDER = 1000  # distinct products
+
+
+def product_pairs(lines: DataFrame, large_order: int = LARGE_ORDER) -> DataFrame:
     """Counts of line pairs of one order per product pair (product_a < product_b).
 
     Lines are first counted per order and product, so an order contributes one
     row per pair of distinct products it holds (weighted by the product of
-    their line counts) instead of one row per pair of lines. Both sides of the
-    self-join are partitioned by order_id.
+    their line counts) instead of one row per pair of lines. An order with more
+    than ``large_order`` products is cut into slices of about that many, and each
+    slice meets the whole order on its own, so its pairs spread over many tasks.
     """
     per_order = (lines.filter(F.col("product_id").isNotNull())
                  .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
-    a = per_order.select("order_id", F.col("product_id").alias("product_a"),
-                         F.col("n").alias("n_a"))
-    b = per_order.select("order_id", F.col("product_id").alias("product_b"),
-                         F.col("n").alias("n_b"))
-    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    large = (per_order.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+             .filter(F.col("size") > large_order)
+             .select("order_id", F.ceil(F.col("size") / large_order).alias("slices")))
+    sliced = per_order.join(large, "order_id", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    a = sliced.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("slices")).alias("slice"),
+                      F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
+    b = sliced.select("order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+                      F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
+    pairs = a.join(b, ["order_id", "slice"]).filter(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(
         F.sum(F.col("n_a") * F.col("n_b")).cast("bigint").alias("pairs"))
 
@@ -312,3 +320,35 @@ def kpis_by_region_monthly(orders: DataFrame, history: DataFrame,
     by = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
           "region"]
     return placed.groupBy(*by).agg(*[KPIS[n].value().alias(n) for n in names])
+
+
+def discount_effectiveness(lines: DataFrame, investigate_below: float = 15.0) -> DataFrame:
+    """What each discount level sells and earns per category; low margins are flagged.
+
+    ``lines`` are sold lines; unknown products belong to the NULL category.
+    """
+    net, profit = F.sum("net_line_total"), F.sum("profit")
+    given = F.sum(F.col("gross_line_total") - F.col("net_line_total"))
+    return (lines.groupBy("category", "discount_pct").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        net.cast("decimal(38,6)").alias("net_revenue"), given.cast("decimal(38,6)").alias("discount_given"),
+        profit.cast("decimal(38,6)").alias("total_profit"), percent(profit, net).alias("profit_margin"))
+        .withColumn("investigate", flag(F.col("profit_margin") < investigate_below)))
+
+
+def customer_base_monthly(history: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Customers per status and region at the end of each month from ``first`` to ``last``.
+
+    A customer counts through the version in force on the month's last day.
+    Each version gives a row per month end it covers, which are counted
+    before they are shuffled.
+    """
+    start = F.trunc(F.greatest(F.col("valid_from").cast("date"), F.lit(first)), "month")
+    stop = F.least(F.coalesce(F.col("valid_to").cast("date"), F.lit(last)), F.lit(last))
+    months = (history.filter(start <= stop)
+              .select("status", "region", "valid_from", "valid_to",
+                      F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+              .withColumn("month_end", F.last_day("month")))
+    covered = (F.col("valid_from") <= F.col("month_end")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > midnight("month_end")))
+    return months.filter(covered).groupBy("month_end", "status", "region").agg(F.count(F.lit(1)).alias("customers"))

@@ -107,12 +107,12 @@ def check_scd2_no_overlaps(dim_scd2: DataFrame, strict: bool = False) -> DataFra
     Version a overlaps b when a starts before b ends and a is open or ends
     after b starts. As coded, an open b never overlaps; ``strict`` treats an
     open b as ending never. Written as a semi join on customer_id with the
-    range as a residual condition.
+    range as a residual condition; repeats of a version are compared once.
     """
     a = dim_scd2.select("customer_id", "customer_key", "valid_from", "valid_to")
     b = dim_scd2.select(F.col("customer_id").alias("b_customer_id"),
                         F.col("customer_key").alias("b_key"),
-                        F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"))
+                        F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to")).distinct()
     starts_before_b_ends = midnight("valid_from") < F.col("b_to")
     if strict:
         starts_before_b_ends = F.col("b_to").isNull() | starts_before_b_ends
@@ -131,6 +131,54 @@ def check_scd2_one_current(dim_scd2: DataFrame, strict: bool = False) -> DataFra
     return counts.filter(bad)
 
 
+# The key of every model: never missing, never repeated.
+MODEL_KEYS = {
+    "stg_customers": "customer_id", "stg_products": "product_id", "stg_orders": "order_id",
+    "stg_order_items": "order_item_id", "stg_stores": "store_id", "stg_categories": "category_id",
+    "stg_subcategories": "subcategory_id", "int_product_snowflake": "product_id",
+    "int_order_items_enriched": "order_item_id", "dim_customer_scd1": "customer_id",
+    "dim_product_star": "product_id", "dim_product_snowflake": "product_id", "dim_store": "store_id",
+    "dim_date": "date_key", "fact_orders": "order_id", "fact_order_items": "order_item_id",
+}
+# Further columns without repeats, and further ones that must hold a value.
+UNIQUE_COLUMNS = {"dim_customer_scd2": ("customer_key",)}
+REQUIRED_VALUES = {
+    "dim_customer_scd2": ("customer_id", "is_current"), "fact_orders": ("total_amount",),
+    "rpt_customer_performance": ("total_revenue",), "rpt_product_performance": ("total_revenue",),
+    "stg_subcategories": ("category_id",),
+}
+TESTED_MODELS = tuple(dict.fromkeys([*MODEL_KEYS, *UNIQUE_COLUMNS, *REQUIRED_VALUES]))
+
+
+def column_tests(models: dict[str, DataFrame]) -> DataFrame:
+    """The column tests of ``models``, a row each: ``failures`` and ``status`` (pass or fail).
+
+    A unique column fails once per repeated value, a required one once per
+    missing value. With both taxonomy models, subcategories of unknown
+    categories are counted too.
+    """
+    found = []
+
+    def add(model: str, column: str, test: str, violations: DataFrame) -> None:
+        failures = violations.agg(F.count(F.lit(1)).alias("failures"))
+        found.append(failures.select(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
+                                     F.lit(test).alias("test_name"), "failures"))
+
+    for name, df in models.items():
+        key = (MODEL_KEYS[name],) if name in MODEL_KEYS else ()
+        for column in key + UNIQUE_COLUMNS.get(name, ()):
+            add(name, column, "unique", check_unique(df, column))
+        required = key + REQUIRED_VALUES.get(name, ())
+        found.append(null_counts(df, required).select(
+            F.lit(name).alias("model_name"), "column_name", F.lit("not_null").alias("test_name"),
+            F.col("null_rows").alias("failures")))
+    if {"stg_subcategories", "stg_categories"} <= set(models):
+        add("stg_subcategories", "category_id", "relationships", check_relationships(
+            models["stg_subcategories"], "category_id", models["stg_categories"], "category_id"))
+    status = F.when(F.col("failures") > 0, "fail").otherwise("pass")
+    return reduce(DataFrame.unionByName, found).withColumn("status", status)
+
+
 @dataclass(frozen=True)
 class WarehouseTest:
     """A row-level test of the built warehouse and where it belongs."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analyses, kpis, staging
-from ..operators.dimensions import (dim_date_for, dim_customer_scd1 as build_scd1, dim_product_snowflake as
+from ..operators.dimensions import (DEFAULT_CALENDAR, dim_date_for, dim_customer_scd1 as build_scd1, dim_product_snowflake as
                                     build_snowflake, dim_product_star as build_star,
                                     dim_store as build_store, int_product_snowflake as
                                     build_int_snowflake)
@@ -40,6 +40,7 @@ from ..operators.quality import (check_accepted_values as accepted_values, check
 from ..operators.reports import (kpi_daily_metrics as build_daily,
                                  rpt_customer_performance as build_rpt_customers,
                                  rpt_product_performance as build_rpt_products)
+from ..operators.reconciliation import column_profile, compare_totals, order_amounts
 from ..operators.sources_audit import freshness, key_profile, union_all
 from ..session import home_dir
 from ..sources import (ACCEPTED_VALUES, KEYED_SOURCES, RAW_SCHEMAS, REQUIRED_COLUMNS, SOURCE_KEYS,
@@ -621,6 +622,59 @@ def warehouse_test_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.test_run(spark, base_dir, home_dir(spark, "warehouse", base_dir), as_of=BUILD_TIME)
 
 
+def model_column_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unique keys, required values and parent links of all models, after building them."""
+    return warehouse.column_test_run(spark, base_dir, home_dir(spark, "warehouse", base_dir), as_of=BUILD_TIME)
+
+
+def warehouse_build_selected(spark: SparkSession, base_dir: str, models: tuple[str, ...] = ("facts",)) -> DataFrame:
+    """Rebuild only the chosen models (by default the facts) and count their rows per order year."""
+    chosen = warehouse.select_models(models)
+    home = home_dir(spark, "warehouse", base_dir)
+    warehouse.full_refresh(spark, base_dir, home, BUILD_TIME, only=chosen)
+    stored = warehouse.stored_models(spark, home, chosen)
+    return union_all([df.groupBy(F.lit(name).alias("model_name"), df["order_year"] if "order_year" in df.columns
+                                 else F.lit(None).cast("int").alias("order_year"))
+                      .agg(F.count(F.lit(1)).alias("row_count")) for name, df in stored.items()])
+
+
+def source_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, missing and distinct values, smallest and largest value of every source column."""
+    return union_all([column_profile(name, read_source(spark, base_dir, name)) for name in SOURCE_NAMES])
+
+
+def order_amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose amounts disagree with their lines or with each other."""
+    return order_amounts(*_src(spark, base_dir, "raw_orders", "raw_order_items"))
+
+
+def mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, orders and profit as each report totals them, against the sales facts."""
+    customers, orders, lines, products = _src(spark, base_dir, "raw_customers", "raw_orders", "raw_order_items",
+                                              "raw_products")
+    sold, daily = sold_orders(orders), build_daily(orders, lines, products)
+    by_customer = build_rpt_customers(customers, orders)
+    return compare_totals([
+        ("revenue", "fact_orders", sold, F.sum("total_amount")),
+        ("revenue", "kpi_daily_metrics", daily, F.sum("daily_revenue")),
+        ("revenue", "rpt_customer_performance", by_customer, F.sum("total_revenue")),
+        ("orders", "fact_orders", sold, F.count(F.lit(1))),
+        ("orders", "kpi_daily_metrics", daily, F.sum("daily_order_count")),
+        ("orders", "rpt_customer_performance", by_customer, F.sum("total_orders")),
+        ("profit", "fact_order_items", line_fact(lines, orders, products), F.sum("profit")),
+        ("profit", "rpt_product_performance", build_rpt_products(products, lines, orders), F.sum("total_profit"))])
+
+
+def discount_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and profit per category and discount level, with low margins flagged."""
+    return analyses.discount_effectiveness(_sold_lines(spark, base_dir))
+
+
+def customer_base_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per status and region at every month end of the calendar."""
+    return analyses.customer_base_monthly(_history(spark, base_dir), *DEFAULT_CALENDAR)
+
+
 # --- streams --------------------------------------------------------------------------------------
 
 def stream_orders_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources import TableStore, read_source, read_sources
 from ..sources.schemas import SOURCE_NAMES
 from ..operators.dimensions import (DEFAULT_CALENDAR, dim_customer_scd1, dim_date,
-                                    dim_product_snowflake, dim_product_star, dim_store)
-from ..operators.facts import fact_order_items, fact_orders
+                                    dim_product_snowflake, dim_product_star, dim_store,
+                                    int_product_snowflake)
+from ..operators.facts import fact_order_items, fact_orders, int_order_items_enriched
 from ..operators.history import dim_customer_scd2
-from ..operators.quality import quality_report, select_tests
+from ..operators.quality import TESTED_MODELS, column_tests, quality_report, select_tests
 from ..operators.reports import rpt_customer_performance, rpt_product_performance
 from ..operators.sources_audit import row_counts
 from ..operators.staging import (stg_categories, stg_customers, stg_order_items, stg_orders,
@@ -36,6 +37,7 @@ DEFAULT_THREADS = 4
 STORED_MODELS = ("dim_date", "dim_store", "dim_product_star", "dim_product_snowflake",
                  "dim_customer_scd1", "dim_customer_scd2", "fact_orders",
                  "fact_order_items", "rpt_customer_performance", "rpt_product_performance")
+LAYERS = {"dimensions": "dim_", "facts": "fact_", "reports": "rpt_"}
 PARTITIONED = {"fact_orders": ("order_year",), "fact_order_items": ("order_year",)}
 
 
@@ -87,6 +89,31 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     return row_counts({name: store.read(name) for name in STORED_MODELS if name in only})
 
 
+def select_models(chosen: Collection[str]) -> list[str]:
+    """The stored models that ``chosen`` names, one by one or by layer (``dimensions``, ``facts``, ``reports``)."""
+    unknown = sorted(set(chosen) - set(LAYERS) - set(STORED_MODELS))
+    if unknown:
+        raise ValueError(f"unknown models: {', '.join(unknown)}")
+    prefixes = tuple(LAYERS[c] for c in chosen if c in LAYERS)
+    return [name for name in STORED_MODELS if name in chosen or name.startswith(prefixes)]
+
+
+def column_test_run(spark: SparkSession, raw_dir: str, warehouse_dir: str, models: Collection[str] = TESTED_MODELS,
+                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build ``models`` and run their column tests; see ``column_tests``."""
+    stored = [name for name in STORED_MODELS if name in models]
+    if stored:
+        full_refresh(spark, raw_dir, warehouse_dir, as_of, only=stored)
+    raw = read_sources(spark, raw_dir, *SOURCE_NAMES)
+    built = {name: build(raw[source]) for name, (source, build) in STAGING_VIEWS.items()}
+    built["int_product_snowflake"] = int_product_snowflake(
+        raw["raw_products"], raw["raw_subcategories"], raw["raw_categories"])
+    built["int_order_items_enriched"] = int_order_items_enriched(
+        raw["raw_order_items"], raw["raw_orders"], raw["raw_products"])
+    built |= stored_models(spark, warehouse_dir, stored)
+    return column_tests({name: built[name] for name in TESTED_MODELS if name in models})
+
+
 STAGING_VIEWS = {
     "stg_customers": ("raw_customers", stg_customers),
     "stg_products": ("raw_products", stg_products),

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions import date_key
@@ -214,12 +215,13 @@ def test_scd1_stamp(spark):
     assert row.updated_at == dt.datetime(2026, 1, 1) and row.status == "churned"
 
 
-def test_product_pairs_against_brute_force(spark):
+@pytest.mark.parametrize("large_order", [1, 2, 1000])
+def test_product_pairs_against_brute_force(spark, large_order):
     # Two repeated lines of one product, an order row arriving twice, a NULL product.
     pairs = [("O1", "A"), ("O1", "A"), ("O1", "B"), ("O1", "C"), ("O2", "B"), ("O2", "C"),
              ("O2", None), ("O2", "C"), ("O1", "B")]
     lines = spark.createDataFrame(pairs, "order_id string, product_id string")
-    got = {(r.product_a, r.product_b): r.pairs for r in analyses.product_pairs(lines).collect()}
+    got = {(r.product_a, r.product_b): r.pairs for r in analyses.product_pairs(lines, large_order).collect()}
     expected = {}
     for i, (o1, p1) in enumerate(pairs):
         for j, (o2, p2) in enumerate(pairs):
