@@ -8,7 +8,9 @@ edit distance then verifies the text around it.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -19,19 +21,31 @@ from cartwheel.llm.common import text_of
 
 ERROR_RATE = 0.05
 BLOCK_CHARS = 4_000_000
-_FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
+_SPACES = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 
 
 def fold(text: str) -> str:
-    """The text's UTF-8 bytes as one character each, A-Z as a-z and white space as spaces."""
-    return text.encode("utf-8", "surrogatepass").translate(_FOLD).decode("latin-1")
+    """The case-folded text's UTF-8 bytes as one character each, with white space as spaces."""
+    return text.casefold().encode("utf-8", "surrogatepass").translate(_SPACES).decode("latin-1")
 
 
 def _chars(folded: str) -> int:
-    """How many characters of the original text some folded bytes are; a last one that is cut doesn't count."""
+    """How many characters of the case-folded text some folded bytes are; a last one that is cut doesn't count."""
     return len(folded.encode("latin-1").decode("utf-8", "ignore"))
 
 
+def _original_span(text: str, start: int, end: int) -> tuple[int, int]:
+    """The characters of ``text`` that some characters of its case-folded form come from.
+
+    Folding makes one or more characters of each (``ß`` becomes ``ss``), so
+    equal lengths mean equal positions.
+    """
+    if len(text.casefold()) == len(text):
+        return start, end
+    starts = list(accumulate((len(c.casefold()) for c in text), initial=0))
+    return bisect_right(starts, start) - 1, bisect_left(starts, end)
+
+
 def best_end(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends."""
     size = len(pattern)
@@ -74,7 +88,7 @@ class Matcher:
         """Each place where an item occurs within its budget."""
         if not self.items:
             return []
-        text, found, tried = fold(text), [], {}
+        original, text, found, tried = text, fold(text), [], {}
         for last, (size, places) in self.automaton.iter(text):
             for place, offset in places:
                 item_id, item, edits = self.items[place]
@@ -88,8 +102,8 @@ class Matcher:
                 if distance <= edits:
                     back = best_end(item[::-1], text[max(0, low + end - len(item) - edits):low + end][::-1])[1]
                     start = _chars(text[:low + end - back])
-                    found.append({"item_id": item_id, "start": start, "distance": distance,
-                                  "end": start + _chars(text[low + end - back:low + end])})
+                    start, stop = _original_span(original, start, start + _chars(text[low + end - back:low + end]))
+                    found.append({"item_id": item_id, "start": start, "end": stop, "distance": distance})
                     seen_to, seen = low + end, set()
                 tried[place] = seen_to, seen
         return found
@@ -111,8 +125,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     """Every occurrence of a benchmark item in a document, with at most ``error_rate`` edits per byte.
 
     Returns the document id, ``item_id``, ``start`` and ``end`` (code points,
-    end exclusive) and ``distance`` (edits of UTF-8 bytes). Letters A-Z match a-z and white
-    space characters match each other. Missing and blank items match nothing,
+    end exclusive) and ``distance`` (edits of UTF-8 bytes). Capitals of all
+    alphabets match their small letters (Unicode case folding) and white space
+    characters match each other. Missing and blank items match nothing,
     missing documents hold nothing, and an item listed twice is found twice.
 
     The benchmark is a stated set of queries. Items go to the executors in
