@@ -2,9 +2,8 @@
 
 Each line descends a tree of fixed depth: first by its number of tokens, then
 by its leading tokens. Tokens with a digit (dates, counters, addresses, keys)
-are variable fields and all look alike. At the leaf, the tokens are cut into
-thirds, and a template leaves one third open, so lines that differ in a name
-or a title still meet. Templates are hashed keys: no lines are compared
+are variable fields and all look alike, in lines with enough other tokens. At
+the leaf, the tokens are cut into thirds, and a template leaves one third open, so lines that differ in a name or a title still meet. Templates are hashed keys: no lines are compared
 pairwise, and a template that many documents share costs one partially
 aggregated row per task.
 """
@@ -25,19 +24,28 @@ MIN_TOKENS = 4
 MIN_TOKENS_FOR_OPEN_BLOCK = 12
 
 
-def _template_keys(line: Column, count: Column, leading: int, min_tokens: int, open_block_from: int) -> Column:
-    """The template keys of a line: one per third left open, the whole line when it is short, or none."""
+def _template_keys(text: Column, line: Column, count: Column, leading: int, min_tokens: int,
+                   open_block_from: int) -> Column:
+    """The template keys of a line: one per third left open, the whole line when it is short, or none.
+
+    ``line`` is the text with its variable fields alike. Every template keeps
+    ``min_tokens`` tokens without digits; a line with fewer is compared as it stands.
+    """
+    fixed = count - (F.octet_length(line) - F.octet_length(F.replace(line, F.lit("0"), F.lit(""))))
     third = F.floor(count / 3).cast("int")
 
     def first(tokens: Column) -> Column:
         return F.call_function("substring_index", line, F.lit(" "), tokens)
 
     path = F.xxhash64(count, first(F.lit(leading)))
-    none = F.array().cast("array<long>")
-    return F.when(count < min_tokens, none).when(count < open_block_from, F.array(F.xxhash64(line))).otherwise(F.array(
+    open_block = F.array(
         F.xxhash64(path, F.lit(3), first(2 * third)),
         F.xxhash64(path, F.lit(2), first(third), first(-third)),
-        F.xxhash64(path, F.lit(1), first(-2 * third))))
+        F.xxhash64(path, F.lit(1), first(-2 * third)))
+    none = F.array().cast("array<long>")
+    return (F.when(count < min_tokens, none).when(fixed < min_tokens, F.array(F.xxhash64(text)))
+            .when((count < open_block_from) | (fixed < count - 2 * third + min_tokens), F.array(F.xxhash64(line)))
+            .otherwise(open_block))
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -50,7 +58,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     ``min_tokens`` tokens, which recur by chance, always stay, as do repeats
     within one document. From ``min_tokens_for_open_block`` tokens on, a line
     also matches when its first, middle or last third differs beyond the
-    ``leading_tokens``.
+    ``leading_tokens``. Lines that are
+    nearly all numbers must be equal.
 
     All columns and their order are kept. A missing text stays missing and a
     document without an id keeps its text. Rows that repeat an id count as one
@@ -60,12 +69,15 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     lines = (docs.where(F.col(id_column).isNotNull())
              .select(*row, F.split(F.col(text_column), "\n").alias("lines"))
              .select("id", "hash", F.posexplode("lines").alias("line", "words"))
-             .withColumn("words", F.btrim("words", F.lit(" \t\r")))
+             .withColumn("text", F.btrim("words", F.lit(" \t\r")))
+             .withColumn("text", F.when(F.contains("text", F.lit("  ")), F.regexp_replace("text", " {2,}", " "))
+                         .otherwise(F.col("text")))
+             .withColumn("words", F.col("text"))
              .withColumn("words", F.when(F.col("words").rlike("[0-9]"),
                                          F.regexp_replace("words", VARIABLE_FIELD, "0")).otherwise(F.col("words")))
              .withColumn("count", F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1))
     keys = cut(lines.select("id", "hash", "line", F.explode(_template_keys(
-        F.col("words"), F.col("count"), leading_tokens, min_tokens, min_tokens_for_open_block)).alias("key")))
+        F.col("text"), F.col("words"), F.col("count"), leading_tokens, min_tokens, min_tokens_for_open_block)).alias("key")))
     recurring = (keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                  .where("first < last").select("key", "first"))
     dropped = (keys.join(recurring, "key").where("id > first")

@@ -119,6 +119,12 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_rows_of_numbers_go_only_when_equal(spark):
+    texts = [(1, "10 20 30 40 50\n1  2  3  4  5"), (2, "11 21 31 41 51\n6  7  8  9  0"), (3, "10 20 30 40 50\n11 22 33 44 55")]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert found == {1: texts[0][1], 2: texts[1][1], 3: "11 22 33 44 55"}
+
+
 @pytest.mark.parametrize("operator", [exact_copies, drop_recurring_lines])
 def test_native_operators_run_no_python(spark, operator, capsys):
     operator(documents(spark, ODD)).explain()
