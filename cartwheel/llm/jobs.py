@@ -2,7 +2,7 @@
 
 Each takes (spark, folder) and returns a DataFrame over whole tables:
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic), ``benchmark`` (item_id, text).
+quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,17 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.llm.common import is_held_out, table
 from cartwheel.llm.decontaminate import benchmark_matches
 from cartwheel.llm.exact_copies import exact_copies
+from cartwheel.llm.license_scan import license_report
 from cartwheel.llm.line_templates import drop_recurring_lines
 from cartwheel.llm.mixture import mix_sources
 from cartwheel.llm.quality import score_quality
+from cartwheel.llm.search import best_documents
 from cartwheel.llm.secret_scan import secret_report
 from cartwheel.llm.simhash import near_duplicates
 from cartwheel.llm.token_counts import token_report
 from cartwheel.llm.toxicity import score_toxicity
+from cartwheel.llm.whitening import whiten
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -73,6 +77,24 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return token_report(table(spark, folder, "documents"), path)
 
 
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names a license, and which license texts and notices it holds."""
+    return license_report(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 leading principal components, scaled to variance 1.
+
+    A ``deviation`` beyond the range of long is null.
+    """
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB SQL that states what a job returns, for comparison in tests."""
     with open(os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql"), encoding="utf-8") as file:
