@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import text_of
+from cartwheel.llm.common import cut, text_of
 
 ERROR_RATE = 0.05
+MIN_CHARS = 16
 BLOCK_CHARS = 4_000_000
 _SPACES = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 
@@ -121,21 +122,25 @@ def _matches(text: Column, items: list[tuple[int, str]], error_rate: float) -> C
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text",
-                      error_rate: float = ERROR_RATE) -> DataFrame:
+                      error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every occurrence of a benchmark item in a document, with at most ``error_rate`` edits per byte.
 
     Returns the document id, ``item_id``, ``start`` and ``end`` (code points,
     end exclusive) and ``distance`` (edits of UTF-8 bytes). Capitals of all
     alphabets match their small letters (Unicode case folding) and white space
-    characters match each other. Missing and blank items match nothing,
-    missing documents hold nothing, and an item listed twice is found twice.
+    characters match each other. Items with fewer than ``min_chars`` characters
+    besides white space, which texts hold by chance, match nothing, nor do
+    missing ones. Missing documents hold nothing, and an item listed twice is
+    found twice.
 
     The benchmark is a stated set of queries. Items go to the executors in
     blocks of about ``BLOCK_CHARS`` characters, each searched for in all
-    documents, so a benchmark of any size keeps tasks within their memory.
+    documents, so a benchmark of any size keeps the tasks and the driver within
+    their memory.
     """
     items = benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text_column).alias("text"),
-                             F.length(item_text_column).alias("size")).where(F.col("text").rlike(r"\S"))
+                             F.length(item_text_column).alias("size")).where(
+                                 F.length(F.regexp_replace("text", r"\s+", "")) >= min_chars)
     blocks = int((items.agg(F.sum("size")).first()[0] or 0) // BLOCK_CHARS) + 1
     found = None
     for block in range(blocks):
@@ -143,6 +148,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
         rows = sorted((r[0] if r[0] is not None else -1, r[0], r[1]) for r in chosen.select("item_id", "text").collect())
         matches = (docs.select(F.col(id_column), F.explode(_matches(text_of(text_column), [r[1:] for r in rows], error_rate))
                                .alias("__match")).select(id_column, "__match.*"))
+        # With several blocks, each is searched for and forgotten before the next is fetched.
+        matches = cut(matches) if blocks > 1 else matches
         found = matches if found is None else found.unionByName(matches)
     return found
 

@@ -1,8 +1,8 @@
 """Exact deduplication by progressively longer keys.
 
-Documents are compared by length first, then by a hash of their opening, and
-by a digest of the whole text only where both agree with another document.
-Only narrow rows (id, length, hash, digest) are ever shuffled; texts stay in
+Documents are grouped by length and a hash of their opening first, which takes
+one count, and by a digest of the whole text only where both agree with another
+document. Only narrow rows (id, hash, digest) are ever shuffled; texts stay in
 the scan.
 """
 
@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import cut, text_of
+from cartwheel.llm.common import cut, join_groups, text_of
 
 OPENING_CHARS = 256
 
@@ -36,20 +36,17 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = text_of(text_column)
     # The digest is part of every row's result, so the one scan computes it;
-    # grouping still narrows level by level.
+    # the digests grouped are only those left by the openings.
     rows = cut(docs.select(
         F.col(id_column).alias("id"),
-        F.length(text).alias("chars"),
-        F.xxhash64(_lower_ascii(F.substring(text, 1, OPENING_CHARS))).alias("opening"),
+        F.xxhash64(F.length(text), _lower_ascii(F.substring(text, 1, OPENING_CHARS))).alias("opening"),
         F.sha2(_lower_ascii(text), 256).alias("digest")))
-    same_length = rows.groupBy("chars").count().where("count > 1").select("chars")
-    same_opening = (rows.join(same_length, "chars", "left_semi")
-                    .groupBy("chars", "opening").count().where("count > 1").select("chars", "opening"))
-    groups = (rows.join(same_opening, ["chars", "opening"], "left_semi")
+    openings = rows.groupBy("opening").agg(F.count("*").alias("size")).where("size > 1")
+    groups = (join_groups(rows, openings, "opening").drop("size")
               .groupBy("digest").agg(F.max("id").alias("keep"), F.count("*").alias("size"))
               .where("size > 1"))
     keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep"))
-    return rows.join(groups, "digest", "left").select(
+    return join_groups(rows, groups, "digest", "left").select(
         F.col("id").alias(id_column),
         keep.alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),

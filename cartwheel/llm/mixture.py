@@ -54,8 +54,7 @@ def _share_out(nodes: DataFrame, parents: Sequence[str], level: str,
     order = family.orderBy("fill", level)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     nodes = nodes.withColumn("weight", _weight(level, weights))
-    nodes = nodes.withColumn("fill", F.when(F.col("weight") > 0, F.col("capacity") / F.col("weight"))
-                             .otherwise(float("inf")))
+    nodes = nodes.withColumn("fill", F.col("capacity") / F.col("weight"))
     left = F.sum("weight").over(family) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     rest = F.col("above") - F.coalesce(F.sum("capacity").over(before), F.lit(0.0))
     nodes = nodes.withColumn("full", F.col("capacity") * left <= F.col("weight") * rest)
@@ -70,8 +69,11 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
                  budget: float | None, max_epochs: int) -> DataFrame:
     """Per leaf, its ``tokens`` and its ``budget``; ``leaves`` has the levels and ``tokens``.
 
-    ``budget`` defaults to all tokens there are.
+    ``budget`` defaults to all tokens there are. Leaves below a node of weight
+    0 take no part and get no row.
     """
+    for level in levels:
+        leaves = leaves.where(_weight(level, weights) > 0)
     leaves = leaves.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
     above = None
     for depth, level in enumerate(levels):
@@ -96,9 +98,9 @@ def mix(docs: DataFrame, tokens: Column, levels: Mapping[str, Column],
     compute them; a missing value is the node ``unknown``. ``budget`` is in
     ``tokens`` and defaults to the size of the corpus. In each epoch a leaf's
     order is another hash of seed and id; the last epoch is the longest prefix
-    of that order within what is left of the leaf's budget. Rows that share an
-    id, or have none, enter together. A leaf without tokens gives its
-    documents once. A column named ``epoch`` is replaced; an empty table gives
+    of that order within what is left of the leaf's budget. Documents below a
+    node of weight 0 are left out. Rows that share an id, or have none, enter
+    together. A leaf without tokens gives its documents once. A column named ``epoch`` is replaced; an empty table gives
     no rows.
     """
     names = [f"__{name}" for name in levels]
@@ -110,7 +112,9 @@ def mix(docs: DataFrame, tokens: Column, levels: Mapping[str, Column],
                         budget, max_epochs)
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0)
     plan = cut(plan.withColumn("epochs", F.least(whole, F.lit(max_epochs)).cast("int"))
-               .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens"))))
+               # Where all epochs are whole, not even documents without tokens fit into one more.
+               .withColumn("rest", F.when(F.col("epochs") < max_epochs, F.greatest(
+                   F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens"))).otherwise(-1.0)))
 
     # The leaves are stored and counted, so it is known whether every task can
     # have them all; if not, documents meet their leaf in a shuffle.

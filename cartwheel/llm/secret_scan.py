@@ -12,17 +12,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import text_of
 from cartwheel.llm.trigram_query import Query, trigram_query
 
+BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -47,37 +48,62 @@ RULES = (
 )
 
 
-def _candidates(query: Query, postings, size: int) -> np.ndarray:
-    """Which of a batch's texts satisfy a trigram query."""
-    if query is True:
-        return np.ones(size, dtype=bool)
+def _trigrams(query: Query) -> set[str]:
     if isinstance(query, str):
-        return postings(query)
-    kind, parts = query
-    found = _candidates(parts[0], postings, size)
-    for part in parts[1:]:
-        if kind == "or":
-            found = found | _candidates(part, postings, size)
-        elif found.any():
-            found = found & _candidates(part, postings, size)
-    return found
-
-
-def scan(texts: pd.Series, rules: tuple[Rule, ...]) -> list[list[tuple[int, int, str, int]]]:
+        return {query}
+    return set() if query is True else set().union(*map(_trigrams, query[1]))
+
+
+class TrigramIndex:
+    """Posting lists of some trigrams over a batch of texts, filled in one pass over the batch."""
+
+    def __init__(self, trigrams: set[str]):
+        self.codes = {t: ord(t[0]) << 16 | ord(t[1]) << 8 | ord(t[2]) for t in trigrams}
+        self.wanted = np.zeros(1 << 24, dtype=bool)
+        self.wanted[list(self.codes.values())] = True
+
+    def fill(self, texts: list[str]) -> None:
+        """Index a batch instead of the last one."""
+        self.size, found = len(texts), []
+        for start, block in _blocks(texts):
+            ends = np.cumsum([len(b) + 1 for b in block])
+            data = np.frombuffer(b"\n".join(block).lower(), dtype=np.uint8).astype(np.int32)
+            codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+            hits = np.flatnonzero(self.wanted[codes])
+            found.append(np.unique(codes[hits].astype(np.int64) << 32 | start + np.searchsorted(ends, hits, "right")))
+        self.postings = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *found]))
+
+    def candidates(self, query: Query) -> np.ndarray:
+        """The texts that satisfy a trigram query, in order."""
+        if query is True:
+            return np.arange(self.size)
+        if isinstance(query, str):
+            first, last = np.searchsorted(self.postings, [self.codes[query] << 32, self.codes[query] + 1 << 32])
+            return self.postings[first:last] & (1 << 32) - 1
+        kind, parts = query
+        lists = map(self.candidates, parts)
+        return reduce(np.union1d if kind == "or" else np.intersect1d, lists)
+
+
+def _blocks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts' UTF-8 bytes in blocks of at least ``BLOCK_BYTES``, each with the place of its first text."""
+    start, block, size = 0, [], 0
+    for place, text in enumerate(texts):
+        block.append(text.encode("utf-8", "surrogatepass"))
+        size += len(block[-1])
+        if size >= BLOCK_BYTES or place == len(texts) - 1:
+            yield start, block
+            start, block, size = place + 1, [], 0
+
+
+def scan(texts: list[str], rules: tuple[Rule, ...], index: TrigramIndex) -> list[list[tuple[int, int, str, int]]]:
     """Matches in each text as (start, place of the rule, kind, end), sorted."""
-    values, lower = texts.tolist(), pc.ascii_lower(pa.array(texts, pa.large_string()))
-    index: dict[str, np.ndarray] = {}
-
-    def postings(trigram: str) -> np.ndarray:
-        if trigram not in index:
-            index[trigram] = pc.match_substring(lower, trigram).to_numpy(zero_copy_only=False)
-        return index[trigram]
-
-    found: list[list] = [[] for _ in values]
+    index.fill(texts)
+    found: list[list] = [[] for _ in texts]
     for place, rule in enumerate(rules):
         search = re.compile(rule.pattern, re.ASCII).finditer
-        for i in np.flatnonzero(_candidates(trigram_query(rule.pattern), postings, len(values))):
-            found[i].extend((m.start(), place, rule.kind, m.end()) for m in search(values[i])
+        for i in index.candidates(trigram_query(rule.pattern)).tolist():
+            found[i].extend((m.start(), place, rule.kind, m.end()) for m in search(texts[i])
                             if m.end(rule.group) - m.start(rule.group) >= rule.at_least)
     return [sorted(f) for f in found]
 
@@ -85,8 +111,10 @@ def scan(texts: pd.Series, rules: tuple[Rule, ...]) -> list[list[tuple[int, int,
 def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """``kind``, ``start`` and ``end`` (code points, end exclusive) of each secret, by start, then rule."""
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = TrigramIndex(set().union(*(_trigrams(trigram_query(rule.pattern)) for rule in rules)))
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for s, _, k, e in f] for f in scan(texts, rules)])
+            found = scan(texts.tolist(), rules, index)
+            yield pd.Series([[{"kind": k, "start": s, "end": e} for s, _, k, e in f] for f in found])
 
     spans.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(spans, "array<struct<kind:string,start:int,end:int>>")(text)

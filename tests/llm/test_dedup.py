@@ -106,16 +106,17 @@ FOOTER = "Posted on {} by the desk in section {} with all rights reserved by the
 
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     long_line = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
-    texts = [(1, f"own text of the first one\n{FOOTER.format('2024-01-02', 'sport')}\nYes."),
-             (2, f"another text that stands alone\n{FOOTER.format('2025-11-30', 'politics')}\nYes."),
+    texts = [(1, f"own text of the first one\n{FOOTER.format('2024-01-02', 'B2')}\nYes."),
+             (2, f"another text that stands alone\n{FOOTER.format('2025-11-30', 'C15')}\nYes."),
              (3, f"{long_line}\nthird text with its own words"), (4, f"intro words of number four\n{long_line}  "),
-             (5, long_line), (6, None), (7, ""), (None, long_line), (8, "again and again here\nagain and again here")]
+             (5, long_line), (6, None), (7, ""), (None, long_line), (8, "again and again here\nagain and again here"),
+             (9, FOOTER.format("2025-11-30", "politics"))]
     docs = documents(spark, texts)
     cleaned = drop_recurring_lines(docs)
     assert cleaned.columns == docs.columns
     found = {r.doc_id: r.text for r in cleaned.collect()}
     assert found == {1: texts[0][1], 2: "another text that stands alone\nYes.", 3: texts[2][1],
-                     4: "intro words of number four", 5: "", 6: None, 7: "", None: long_line, 8: texts[8][1]}
+                     4: "intro words of number four", 5: "", 6: None, 7: "", None: long_line, 8: texts[8][1], 9: texts[9][1]}
     assert drop_recurring_lines(documents(spark, [])).count() == 0
 
 
