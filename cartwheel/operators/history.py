@@ -226,29 +226,36 @@ def snapshot_step(previous: DataFrame | None, source: DataFrame, key: str, updat
     return closed.unionByName(touched.select(*state_cols))
 
 
-def replay_states(states: DataFrame, key: str, effective: str, tracked: list[str],
-                  tie_breakers: list[Column] | None = None) -> DataFrame:
-    """Versions produced by a check-strategy snapshot run once per effective date.
-
-    ``states`` holds, per key, each state with the date it takes effect. A
-    run on a date sees only the last state of that date, so states that do
-    not outlast their start are skipped; a version opens only when the
-    tracked values differ from the open version; each version ends where the
-    next one starts (NULL when it is still open). Runs for all dates are
-    evaluated at once with windows per key.
+def replay_changes(raw_customers: DataFrame, customer_updates: DataFrame) -> DataFrame:
+    """Customer history as one snapshot run on every change date would leave it.
+
+    A customer shows the old values of its first change from signup on. The run
+    on a change date closes the open version and opens another with the state
+    after that day: the old values of the next change, or the present ones
+    after the last. A version opens on every change date, also where no value
+    differs; versions that do not outlast their start are dropped. Only
+    customers with changes appear.
+
+    What a day leaves depends only on the first change of the next day with
+    changes, so the log is first reduced to one row per customer and day, and
+    all runs are evaluated at once in one window per customer.
     """
-    order = [F.col(effective).asc()] + list(tie_breakers or [])
-    w = Window.partitionBy(key).orderBy(*order)
-    with_next = states.select("*", F.lead(effective).over(w).alias("_next"))
-    seen = with_next.filter(F.col("_next").isNull() | (F.col("_next") > F.col(effective)))
-    w2 = Window.partitionBy(key).orderBy(F.col(effective).asc())
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.lag(c).over(w2).eqNullSafe(F.col(c))
-    first = F.lag(effective).over(w2).isNull()
-    opened = seen.select("*", (first | changed).alias("_opens")).filter("_opens")
-    w3 = Window.partitionBy(key).orderBy(F.col(effective).asc())
-    return opened.select(
-        key, *tracked,
-        F.col(effective).alias("valid_from"),
-        midnight(F.lead(effective).over(w3)).alias("valid_to"))
+    days = customer_updates.groupBy("customer_id", F.col("email_change_date").alias("day")).agg(
+        F.min(F.struct(F.col("old_email").alias("email"), F.col("old_status").alias("status"),
+                       F.col("old_region").alias("region"))).alias("before"))
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    runs = days.select("*", F.lag("day").over(in_order).isNull().alias("is_first"),
+                       F.lead("day").over(in_order).alias("next_day"), F.lead("before").over(in_order).alias("after"))
+    present = raw_customers.select("customer_id", "signup_date", F.struct(
+        "email", F.col("customer_status").alias("status"), "region").alias("present"))
+
+    def version(state: Column, start: Column, end: Column) -> Column:
+        return F.struct(state.alias("state"), start.alias("valid_from"), midnight(end).alias("valid_to"))
+
+    opened = version(F.coalesce("after", "present"), F.col("day"), F.col("next_day"))
+    at_signup = version(F.col("before"), F.col("signup_date"), F.col("day"))
+    return (runs.join(present, "customer_id")
+            .select("customer_id", F.explode(F.when(F.col("is_first"), F.array(at_signup, opened))
+                                             .otherwise(F.array(opened))).alias("v"))
+            .select("customer_id", "v.state.*", "v.valid_from", "v.valid_to")
+            .where(F.col("valid_to").isNull() | (F.col("valid_to") > midnight("valid_from"))))

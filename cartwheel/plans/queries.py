@@ -24,7 +24,7 @@ from ..operators.facts import (fact_order_items as build_fact_items, fact_orders
                                build_fact_orders, int_order_items_enriched as build_enriched,
                                line_fact, sold_orders)
 from ..operators.history import (customer_history, dim_customer_scd2 as build_scd2,
-                                 replay_states, status_since as current_status_since)
+                                 replay_changes, status_since as current_status_since)
 from ..operators.metrics import metric
 from ..operators.quality import (check_accepted_values as accepted_values, check_customer_status
                                  as customer_status_check, check_order_after_signup as
@@ -169,7 +169,7 @@ def dim_customer_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored order-grain fact of sold orders, partitioned by order year."""
     orders = staging.stg_orders(read_source(spark, base_dir, "raw_orders"))
-    return _stored(spark, base_dir, "fact_orders", build_fact_orders(orders), ("order_year",))
+    return _stored(spark, base_dir, "fact_orders", build_fact_orders(orders), warehouse.PARTITIONED["fact_orders"])
 
 
 def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return _stored(spark, base_dir, "fact_order_items", build_fact_items(
         *_src(spark, base_dir, "raw_order_items", "raw_orders", "raw_products")),
-        ("order_year",))
+        warehouse.PARTITIONED["fact_order_items"])
 
 
 # --- history ----------------------------------------------------------------------------
@@ -220,21 +220,8 @@ def kpis_by_region_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer history as daily snapshot runs on every change date would leave it.
-
-    The state a customer shows from a change on is the old values of its
-    next change, or its present values after the last change; from signup
-    until the first change it shows the first change's old values. All runs
-    are evaluated at once by ``replay_states``.
-    """
-    customers, updates = _src(spark, base_dir, "raw_customers", "customer_updates")
-    changed = updates.select("customer_id")
-    history = customer_history(customers, updates).join(changed, "customer_id", "left_semi")
-    states = history.select("customer_id", "email", "status", "region",
-                            F.col("valid_from").alias("effective_from"))
-    return replay_states(states, "customer_id", "effective_from",
-                         ["email", "status", "region"]).select(
-        "customer_id", "email", "status", "region", "valid_from", "valid_to")
+    """Customer history rebuilt from the change log as daily snapshot runs, one per change date."""
+    return replay_changes(*_src(spark, base_dir, "raw_customers", "customer_updates"))
 
 
 # --- reports ------------------------------------------------------------------------------

@@ -2,9 +2,9 @@
 
 ``full_refresh`` builds every stored model from the raw sources in
 dependency order: staging views first (lazy DataFrames), then dimensions,
-facts and reports. Each model is written as a new version of its table and
-becomes current only after the write succeeded, so a failed run leaves the
-previous tables readable. Facts are partitioned by order year. Independent
+facts and reports. Each model is written to a new folder, and its
+table switches there only after the write succeeded, so a failed run leaves the
+previous tables readable. Facts are partitioned by order year and month. Independent
 models are written concurrently, and the data tests read the stored tables
 back instead of recomputing them.
 """
@@ -33,12 +33,12 @@ from ..operators.staging import (stg_categories, stg_customers, stg_order_items,
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 DEFAULT_THREADS = 4
 
-# Stored models in the order they are built; facts are partitioned by year.
+# Stored models in the order they are built; facts are partitioned by year and month.
 STORED_MODELS = ("dim_date", "dim_store", "dim_product_star", "dim_product_snowflake",
                  "dim_customer_scd1", "dim_customer_scd2", "fact_orders",
                  "fact_order_items", "rpt_customer_performance", "rpt_product_performance")
 LAYERS = {"dimensions": "dim_", "facts": "fact_", "reports": "rpt_"}
-PARTITIONED = {"fact_orders": ("order_year",), "fact_order_items": ("order_year",)}
+PARTITIONED = {"fact_orders": ("order_year", "order_month"), "fact_order_items": ("order_year", "order_month")}
 
 
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.datetime,
@@ -130,7 +130,7 @@ def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
     as temporary views for SQL access (``spark.sql("SELECT ... FROM fact_orders")``).
 
     Views are lazy: staging views read the raw tables, model views the
-    current stored version. Returns the view names.
+    stored tables. Returns the view names.
     """
     names = []
     for view, (source, build) in STAGING_VIEWS.items():

@@ -1,181 +1,150 @@
-"""Stored tables that are replaced only after a successful write.
+"""Stored tables in the session's catalog.
 
-Plain Parquet tables cannot be overwritten while they are read and have no
-MERGE, so every write of a table goes to a new version folder and becomes
-visible only when a commit record naming it is appended to the table's commit
-log. A failed or interrupted write leaves the previous version current and
-readable. The commit record can carry a tag (a stream batch id, a run time)
-so a job that is retried can see that its write already happened.
+A table is an ordinary external Parquet table of Spark's catalog. Data is
+always written to a new folder first. Only then does the catalog point the
+table, or the partitions concerned, to that folder, so a failed write leaves
+everything as it was, and other partitions keep their files. Old folders are
+left for a retention job of the storage to remove.
 
-A version consists of one or more folders ("parts"). ``replace_parts`` writes
-only new parts and takes the others over from the previous version, so a small
-change to a large table costs what the parts it touches cost.
-
-Layout under the store root::
-
-    <root>/<table>/v/<version>/...              Parquet data, optionally partitioned
-    <root>/<table>/v/<version>/stored_part=.../ the same, written in parts
-    <root>/<table>/_commits/*.json              one record per committed version
-
-Both parts are written with Spark, so the same code works on HDFS, object
-stores and local disks.
+The catalog is the session's own. With a persistent one (a Hive metastore, for
+instance) tables outlast the application; the in-memory catalog of a plain
+session forgets them at its end, and the next run builds them anew.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import hashlib
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("parts", T.ArrayType(T.StringType())),
-])
-PART = "stored_part"
+ORDER = "column_order"
+
+
+def _text(value: object) -> str:
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def _partition(row: Row) -> str:
+    return "PARTITION (" + ", ".join(f"`{k}` = {_text(v)}" for k, v in row.asDict().items()) + ")"
 
-def _new_version() -> str:
-    # Sortable by creation time; the random suffix keeps concurrent writers apart.
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+def _is(row: Row):
+    match = F.lit(True)
+    for name, value in row.asDict().items():
+        match = match & F.col(name).eqNullSafe(F.lit(value))
+    return match
 
 
 class TableStore:
-    """A folder of versioned tables."""
+    """The tables of one warehouse folder, kept in a catalog database of their own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = "cartwheel_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_text(self.root)}")
 
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _commits(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.table_dir(name)}/_commits")
-        except AnalysisException:
-            return None
-
-    def _current(self, name: str):
-        commits = self._commits(name)
-        if commits is None:
-            return None
-        row = (commits.agg(F.max_by(F.struct("version", "schema", "parts"), "version").alias("c"))
-               .first())
-        if row is None or row["c"] is None:
-            return None
-        return row["c"]
-
-    def _committed(self, name: str, version: str):
-        commits = self._commits(name)
-        row = None if commits is None else (
-            commits.filter(F.col("version") == version).select("version", "schema", "parts").first())
-        if row is None:
-            raise FileNotFoundError(f"table {name} has no committed version {version}")
-        return row
-
-    def parts(self, name: str) -> list[str]:
-        """The folders of the current version, relative to the table's data folder."""
-        current = self._current(name)
-        return [] if current is None else self._parts_of(current)
-
-    @staticmethod
-    def _parts_of(commit) -> list[str]:
-        return [commit["version"]] if commit["parts"] is None else commit["parts"]
-
-    def versions(self, name: str) -> DataFrame:
-        """The commit log of ``name``: version, tag and commit time, oldest first."""
-        commits = self._commits(name)
-        if commits is None:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA).select(
-                "version", "tag", "committed_at")
-        return commits.select("version", "tag", "committed_at").orderBy("version")
-
-    def has_tag(self, name: str, tag: str) -> bool:
-        commits = self._commits(name)
-        if commits is None:
-            return False
-        return commits.filter(F.col("tag") == tag).limit(1).count() > 0
+    def table(self, name: str) -> str:
+        """The name of a table in SQL."""
+        return f"{self.database}.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self.spark.catalog.tableExists(self.table(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | tuple[str, ...] = (),
-              tag: str | None = None) -> str:
-        """Write ``df`` as a new version of ``name`` and commit it.
+    def mark(self, name: str, key: str) -> str | None:
+        """A note kept with the table, such as the last run that changed it."""
+        notes = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.table(name)}").collect())) if self.exists(name) else {}
+        return notes.get(key)
 
-        The data is fully written before the commit record is appended, so
-        readers see either the previous version or this one, never a part.
-        Rows of one partition are brought together first, so a partition gets
-        a few large files instead of one from every task.
-        """
-        version = _new_version()
-        path = f"{self.table_dir(name)}/v/{version}"
-        if partition_by:
-            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
-        else:
-            df.write.parquet(path)
-        self._commit(name, version, tag, df.schema)
-        return path
+    def set_mark(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
 
-    def replace_parts(self, name: str, df: DataFrame, part: Column, replaced: Collection[str] = (),
-                      tag: str | None = None) -> None:
-        """Commit a version with the rows of ``df`` in place of the ``replaced`` parts of the current one.
+    def folder(self, name: str) -> str:
+        """The last part of the folder that holds the table's data; see ``write``."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(name)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"].rstrip("/").rsplit("/", 1)[-1]
 
-        ``part`` names the part of a row with letters, digits and hyphens. All
-        parts that are not replaced stay where they are.
+    def partitioning(self, name: str) -> list[str]:
+        """The columns the table is partitioned by."""
+        return [c.name for c in self.spark.catalog.listColumns(self.table(name)) if c.isPartition]
+
+    def _save(self, name: str, df: DataFrame, partition_by: Sequence[str], label: str = "data") -> tuple[str, list[tuple[Row, str]]]:
+        """Write ``df`` to a new folder; returns it with its partitions and their folders."""
+        path = f"{self.root}/{name}/{label}-{uuid.uuid4().hex}"
+        if not partition_by:
+            df.write.parquet(path)
+            return path, []
+        # Rows of one partition come together first, so it gets a few large files.
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        place = F.regexp_extract("_metadata.file_path", r"((?:/[^/]+=[^/]*){%d})/[^/]*$" % len(partition_by), 1)
+        written = self.spark.read.schema(T.StructType([df.schema[c] for c in partition_by])).parquet(path)
+        found = written.select(F.struct(*partition_by).alias("values"), place.alias("place")).distinct().collect()
+        # The metadata gives paths as URLs.
+        return path, [(r["values"], path + unquote(r["place"])) for r in found]
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), columns: Sequence[str] | None = None,
+              label: str = "data") -> None:
+        """Replace the whole table by ``df``.
+
+        ``columns`` are those that ``read`` returns (default: all of them), and
+        ``label`` begins the name of the new data folder, which changes together
+        with the data.
         """
-        kept = [p for p in self.parts(name) if p not in replaced]
-        version = _new_version()
-        path = f"{self.table_dir(name)}/v/{version}"
-        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-        written = self.spark.read.schema(T.StructType([T.StructField(PART, T.StringType())])).parquet(path)
-        new = [f"{version}/{PART}={r[0]}" for r in written.distinct().orderBy(PART).collect()]
-        self._commit(name, version, tag, df.schema, kept + new)
-
-    def _commit(self, name: str, version: str, tag: str | None, schema: T.StructType,
-                parts: list[str] | None = None) -> None:
-        record = self.spark.createDataFrame(
-            [(version, tag, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), schema.json(), parts)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.table_dir(name)}/_commits")
-
-    def parts_with(self, name: str, keys: DataFrame, key: str) -> list[str]:
-        """The parts of the current version that hold a value of ``keys`` in column ``key``."""
-        current = self._current(name)
-        files = (self._data(name, current, self._parts_of(current))
-                 .select(key, F.col("_metadata.file_path").alias("file"))
-                 .join(keys.select(key), key, "left_semi").select("file").distinct())
-        place = F.regexp_extract("file", rf".*/v/([^/]+(?:/{PART}=[^/]+)?)/", 1)
-        return [r[0] for r in files.select(place).distinct().collect()]
-
-    def _data(self, name: str, commit, parts: Collection[str]) -> DataFrame:
-        written = T.StructType.fromJson(json.loads(commit["schema"]))
-        if not parts:
-            return self.spark.createDataFrame([], written)
-        return self.spark.read.schema(written).parquet(*(f"{self.table_dir(name)}/v/{p}" for p in parts))
-
-    def read(self, name: str, schema: T.StructType | None = None,
-             version: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
-        """The current version of ``name`` (or the committed ``version`` given),
-        with the column order and types it was written with, partition columns
-        included.
-
-        With ``schema``, an absent table reads as an empty table of that
-        schema; without it, an absent table is an error. ``parts`` limits
-        the read to some of the version's parts.
+        path, partitions = self._save(name, df, partition_by, label)
+        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+        order = ",".join(columns or df.columns)
+        if not partition_by and self.exists(name) and self.mark(name, ORDER) == order and not self.partitioning(name):
+            now = self.spark.table(self.table(name)).schema
+            if [f.dataType for f in now] == [f.dataType for f in df.schema] and now.fieldNames() == df.columns:
+                self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION {_text(path)}")
+                return
+        new = self.table(f"{name}_{uuid.uuid4().hex[:8]}")
+        self.spark.sql(f"CREATE TABLE {new} ({', '.join(fields)}) USING parquet "
+                       + (f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else "")
+                       + f"LOCATION {_text(path)} TBLPROPERTIES ('{ORDER}' = {_text(order)})")
+        self._add(new, partitions)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.table(name)}")
+
+    def _add(self, table: str, partitions: list[tuple[Row, str]]) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+                f"{_partition(values)} LOCATION {_text(path)}" for values, path in partitions))
+
+    def replace_partitions(self, name: str, df: DataFrame, emptied: Collection[Row] = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and drop those of ``emptied`` that it has none for."""
+        table, by = self.table(name), self.partitioning(name)
+        _, partitions = self._save(name, df, by)
+        self._add(table, partitions)
+        for values, path in partitions:  # those that were there already still have their old folder
+            self.spark.sql(f"ALTER TABLE {table} {_partition(values)} SET LOCATION {_text(path)}")
+        for values in set(emptied) - {values for values, _ in partitions}:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition(values)}")
+
+    def partitions_of(self, name: str, df: DataFrame) -> list[Row]:
+        """The partitions that the rows of ``df`` lie in."""
+        return df.select(*self.partitioning(name)).distinct().collect()
+
+    def rows_in(self, name: str, partitions: Collection[Row]) -> DataFrame:
+        """The rows of some partitions, with the partition columns."""
+        wanted = F.lit(False)
+        for row in partitions:
+            wanted = wanted | _is(row)
+        return self.spark.table(self.table(name)).where(wanted)
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table with the columns it was written with.
+
+        With ``schema``, an absent table reads as an empty one; without it, an
+        absent table is an error.
         """
-        current = self._current(name) if version is None else self._committed(name, version)
-        if current is None:
+        if not self.exists(name):
             if schema is None:
-                raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
+                raise FileNotFoundError(f"there is no stored table {name} for {self.root}")
             return self.spark.createDataFrame([], schema)
-        columns = T.StructType.fromJson(json.loads(current["schema"])).fieldNames()
-        return self._data(name, current, self._parts_of(current) if parts is None else parts).select(*columns)
+        return self.spark.table(self.table(name)).select(*self.mark(name, ORDER).split(","))

@@ -1,21 +1,21 @@
 """Structured Streaming jobs over raw tables as they land.
 
 Each job reads a raw table as a file stream (the checkpoint records which
-files were processed) and writes each batch's effect to stored tables in
-``foreachBatch``. A batch writes its rows to a folder of its own, which a
-replay after a restart overwrites with the same rows, so nothing is lost or
-counted twice and no stored row is ever rewritten in place.
+files were processed) and applies each batch to stored tables in
+``foreachBatch``, in a way that a replay after a restart does not repeat.
 
 - ``orders_latest_state``: the newest version of every order, whatever order
   the versions arrive in and whatever they change, dates included.
-- ``daily_revenue``: revenue and order counts per order date, recomputed for
-  every day that an order of the batch has or had.
+- ``daily_revenue``: revenue and order counts per order date, changed by what
+  the orders of the batch change.
 - ``order_lines_quarantine``: deduplicated valid lines in a clean table,
   invalid lines with a reason in a quarantine table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +23,11 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions import is_not_cancelled
 from ..operators.incremental import latest_per_key
+from ..session import cut
 from ..sources import RAW_SCHEMAS, TableStore
 from ..sources.tables import source_path
 
+BUCKET, BUCKETS = "bucket", 16  # more buckets keep each at a few GB when there are billions of orders
 MAX_FILES = 1000  # files per batch, so that a backlog is worked off in bounded steps
 LATEST_ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "status", "total_amount",
                         "store_id", "_loaded_at")
@@ -58,73 +60,103 @@ def _order_schema() -> T.StructType:
     return T.StructType([RAW_SCHEMAS["raw_orders"][c] for c in LATEST_ORDER_COLUMNS])
 
 
-def upsert_orders(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Add a batch's newest order versions to ``table``; replaying the batch changes nothing."""
-    latest_per_key(batch, "order_id", "_loaded_at").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def _progress(store: TableStore, name: str, buckets: int) -> str:
+    """The checkpoint folder of the stream that feeds the orders table ``name``, which is made if there is none.
+
+    The folder belongs to the table, so a stream whose table is gone from the
+    catalog starts again from the first file.
+    """
+    if store.mark(name, "progress") is None:
+        empty = store.spark.createDataFrame([], _order_schema().add(BUCKET, T.IntegerType()))
+        store.write(name, empty, (BUCKET,), LATEST_ORDER_COLUMNS)
+        store.set_mark(name, "buckets", str(buckets))
+        store.set_mark(name, "progress", uuid.uuid4().hex)
+    return f"{store.root}/_checkpoints/{name}-{store.mark(name, 'progress')}"
+
+
+def merge_orders(store: TableStore, name: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows in the buckets that a batch's orders fall in, and what those buckets should hold."""
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(int(store.mark(name, "buckets")))).cast("int")
+    new = cut(latest_per_key(batch, "order_id", "_loaded_at").withColumn(BUCKET, bucket))
+    before = store.rows_in(name, store.partitions_of(name, new))
+    return before, latest_per_key(before.unionByName(new), "order_id", "_loaded_at")
 
 
-def read_order_versions(spark: SparkSession, table: str) -> DataFrame:
-    """All versions that ``upsert_orders`` has stored."""
-    return read_batches(spark, table, LATEST_ORDER_COLUMNS, _order_schema())
+def upsert_orders(store: TableStore, name: str, batch: DataFrame) -> None:
+    """Merge a batch of order versions into the stored table; replaying the batch changes nothing."""
+    store.replace_partitions(name, merge_orders(store, name, batch)[1])
 
 
-def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str,
-                        max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
-    """Keep the newest version of every order in ``<out_dir>/orders_latest`` and return it.
+def orders_latest_state(spark: SparkSession, raw_dir: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES,
+                        buckets: int = BUCKETS) -> DataFrame:
+    """Keep the stored table ``orders_latest`` at one row per order, its newest version, and return it.
 
-    Batches only add versions, and readers take the newest per order, so the
-    cost of a batch follows its own size. Processes everything available, then
-    stops; rerunning resumes from the checkpoint and applies only new files.
+    The table is partitioned into ``buckets`` by hashed order id, and a batch
+    reads and rewrites only the buckets of its orders. Processes everything
+    available, then stops; rerunning resumes from the checkpoint and applies
+    only new files.
     """
-    table = f"{out_dir}/orders_latest"
+    store = TableStore(spark, out_dir)
+    progress = _progress(store, "orders_latest", buckets)
     stream = stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger).select(*LATEST_ORDER_COLUMNS)
     _run(stream.writeStream.outputMode("append")
-         .foreachBatch(lambda batch, batch_id: upsert_orders(batch, table, batch_id)),
-         f"{out_dir}/_checkpoints/orders_latest")
-    return latest_per_key(read_order_versions(spark, table), "order_id", "_loaded_at")
+         .foreachBatch(lambda batch, _: upsert_orders(store, "orders_latest", batch)), progress)
+    return store.read("orders_latest")
 
 
-DAILY_SCHEMA = "order_date date, revenue decimal(22,2), orders bigint"
+DAILY_SCHEMA = "order_date date, revenue decimal(22,2), orders bigint, priced bigint"
 
 
-def revenue_of_days(versions: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The days that any version of the ``changed`` orders falls on, and their revenue now.
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changes per order date when the orders ``before`` become those ``after``.
 
-    An order that moved to another day is taken off its old one.
+    An order that moved to another day is taken off its old one. ``priced``
+    counts the orders that have a total.
     """
-    days = versions.join(changed.select("order_id"), "order_id", "left_semi").select("order_date").distinct()
-    there = versions.join(days, "order_date", "left_semi").select("order_id")
-    now = latest_per_key(versions.join(there, "order_id", "left_semi"), "order_id", "_loaded_at")
-    revenue = (now.join(days, "order_date", "left_semi").filter(is_not_cancelled("status"))
-               .groupBy("order_date").agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
-    return days, revenue
+    def signed(orders: DataFrame, sign: int) -> DataFrame:
+        return orders.filter(is_not_cancelled("status")).select(
+            "order_date", (F.col("total_amount") * sign).alias("revenue"), F.lit(sign).alias("orders"),
+            F.when(F.col("total_amount").isNotNull(), sign).otherwise(0).alias("priced"))
+
+    return _per_day(signed(before, -1).unionByName(signed(after, 1)))
+
+
+def _per_day(changes: DataFrame) -> DataFrame:
+    return (changes.groupBy("order_date").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+        F.sum("orders").alias("orders"), F.sum("priced").alias("priced"))
+        .where("orders <> 0 OR priced <> 0 OR revenue <> 0"))
 
 
-def daily_revenue(spark: SparkSession, raw_dir: str, out_dir: str,
-                  max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
-    """Keep ``daily_revenue`` under ``out_dir``: per order date, revenue and count
+def daily_revenue(spark: SparkSession, raw_dir: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES,
+                  buckets: int = BUCKETS) -> DataFrame:
+    """Keep the stored table ``daily_revenue``: per order date, revenue and count
     of sold orders, counting only each order's newest version; returns it.
 
-    Each batch adds its order versions and replaces the days they touch in the
-    daily table (one row per day, versioned with the batch id).
+    A batch adds to the days what its orders change, found by comparing the
+    touched buckets of the latest orders before and after. The daily table's
+    data folder names the batch, so a replay after a stop adds nothing twice.
     """
     store = TableStore(spark, out_dir)
-    table = f"{out_dir}/daily_revenue_orders"
     daily_schema = spark.createDataFrame([], DAILY_SCHEMA).schema
+    progress = _progress(store, "daily_revenue_orders", buckets)
+    run = progress.rsplit("-", 1)[-1]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if store.has_tag("daily_revenue", tag):
-            return
-        upsert_orders(batch, table, batch_id)
-        changed = spark.read.schema(_order_schema()).parquet(f"{table}/batch_id={batch_id}")
-        days, revenue = revenue_of_days(read_order_versions(spark, table), changed)
-        others = store.read("daily_revenue", daily_schema).join(days, "order_date", "left_anti")
-        store.write("daily_revenue", others.unionByName(revenue.select(*daily_schema.fieldNames())), tag=tag)
+        before, after = merge_orders(store, "daily_revenue_orders", batch)
+        after, done = cut(after), f"{run}-{batch_id}"
+        known = store.exists("daily_revenue") and store.folder("daily_revenue").startswith(run)
+        if not known or not store.folder("daily_revenue").startswith(f"{done}-"):
+            days = daily_changes(before, after)
+            if known:
+                days = _per_day(store.read("daily_revenue").unionByName(days))
+            store.write("daily_revenue", days, label=done)
+        store.replace_partitions("daily_revenue_orders", after)
 
     _run(stream_source(spark, raw_dir, "raw_orders", max_files_per_trigger).select(*LATEST_ORDER_COLUMNS)
-         .writeStream.outputMode("append").foreachBatch(apply), f"{out_dir}/_checkpoints/daily_revenue")
-    return store.read("daily_revenue", daily_schema)
+         .writeStream.outputMode("append").foreachBatch(apply), progress)
+    return store.read("daily_revenue", daily_schema).select(
+        "order_date", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"), "orders")
 
 
 LINE_COLUMNS = tuple(RAW_SCHEMAS["raw_order_items"].fieldNames())

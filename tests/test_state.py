@@ -29,24 +29,27 @@ def test_store_keeps_previous_version_when_a_write_fails(spark):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
 
 
-def test_store_keeps_earlier_versions_readable(spark):
-    store = TableStore(spark, fresh_dir())
-    store.write("t", spark.createDataFrame([(1,)], "id int"), tag="first")
-    store.write("t", spark.createDataFrame([(2,)], "id int"), tag="second")
-    log = store.versions("t").collect()
-    assert [r.tag for r in log] == ["first", "second"]
-    assert store.read("t").first().id == 2
-    assert store.read("t", version=log[0].version).first().id == 1
-    with pytest.raises(FileNotFoundError):
-        store.read("t", version="nope")
-
-
 def test_store_restores_partitioned_column_order(spark):
     store = TableStore(spark, fresh_dir())
     df = spark.createDataFrame([(2024, "a", 1)], "order_year int, k string, n bigint")
     store.write("t", df, ("order_year",))
     assert store.read("t").columns == ["order_year", "k", "n"]
     assert store.read("t").schema == df.schema
+    store.write("t", df.drop("n"), ("k",))  # other columns and partitions replace the table as a whole
+    assert [tuple(r) for r in store.read("t").collect()] == [(2024, "a")]
+    with pytest.raises(FileNotFoundError):
+        store.read("absent")
+
+
+def test_replacing_partitions_leaves_the_files_of_others(spark):
+    store = TableStore(spark, fresh_dir())
+    df = spark.createDataFrame([("a/1 %", 1), ("b", 2), ("it's", 3), ("d", 4)], "k string, n int")
+    store.write("t", df, ("k",))
+    before = _files(store, "t")
+    emptied = store.partitions_of("t", df.where("n >= 3"))
+    store.replace_partitions("t", spark.createDataFrame([("a/1 %", 9), ("it's", 8), ("new", 7)], "k string, n int"), emptied)
+    assert sorted(map(tuple, store.read("t").collect())) == [("a/1 %", 9), ("b", 2), ("it's", 8), ("new", 7)]
+    assert len(before & _files(store, "t")) == 1
 
 
 def _snapshot_source(spark, run_time, ids, updated=()):
@@ -71,9 +74,11 @@ def test_snapshot_runs_unchanged_updated_deleted_restored(spark):
     assert sorted(versions["keep"]) == [(t1, None)]
     assert sorted(versions["upd"]) == [(t1, t2), (t2, None)]
     assert sorted(versions["gone"], key=str) == [(t1, t2), (t3, None)]
-    again = snapshot_run(store, "snap", src3, "customer_id", "updated_at", t3)
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(
-        map(tuple, state.collect()), key=str)
+    kept = sorted(map(tuple, state.collect()), key=str)
+    # Repeating any run, also an earlier one with what the source held then, changes nothing.
+    for run_time, source in ((t3, src3), (t1, _snapshot_source(spark, t1, ["keep", "upd", "gone"])), (t2, src2), (t2, src3.limit(0))):
+        again = snapshot_run(store, "snap", source, "customer_id", "updated_at", run_time)
+        assert sorted(map(tuple, again.collect()), key=str) == kept
 
 
 def test_snapshot_rejects_repeated_keys(spark):
@@ -124,10 +129,10 @@ def test_load_rewrites_only_the_months_with_an_arriving_key(spark):
                             ("C", "2024-03-05", "pending", "2024-03-06 00:00:00")])
     land(store, "orders", start, "order_date")
     before = _files(store, "orders")
-    new = _orders(spark, [("D", "2024-03-09", "pending", "2024-03-10 00:00:00")])
+    new = _orders(spark, [("D", "2024-04-01", "pending", "2024-04-02 00:00:00")])
     incremental_load(store, "orders", new, "order_id", "order_date", "_loaded_at")
-    assert before < _files(store, "orders")  # a new key only adds files
-    moved = _orders(spark, [("B", "2024-04-01", "delivered", "2024-04-02 00:00:00")])
+    assert before < _files(store, "orders")  # a new month only adds files
+    moved = _orders(spark, [("B", "2024-04-03", "delivered", "2024-04-04 00:00:00")])
     merged = incremental_load(store, "orders", moved, "order_id", "order_date", "_loaded_at")
     assert len(before - _files(store, "orders")) == 1  # the month that held B
     assert sorted((r.order_id, r.status) for r in merged.collect()) == [
@@ -145,11 +150,12 @@ def test_load_into_a_table_stored_as_a_whole(spark):
 
 def test_snapshot_leaves_closed_versions_in_place(spark):
     store = TableStore(spark, fresh_dir())
-    times = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
+    times, before = [dt.datetime(2024, m, 1) for m in (1, 2, 3)], set()
     for run_time, ids in zip(times, (["a", "b"], ["a"], ["a", "c"])):
-        before = {p for p in store.parts("snap") if p.endswith("closed")}
         state = snapshot_run(store, "snap", _snapshot_source(spark, run_time, ids), "customer_id", "updated_at", run_time)
-        assert before <= set(store.parts("snap"))
+        closed = {r[0] for r in state.where("valid_to IS NOT NULL").select(F.input_file_name()).distinct().collect()}
+        assert before <= closed
+        before = closed
     assert state.count() == 5 and state.where("valid_to IS NULL").count() == 2
 
 
@@ -259,15 +265,39 @@ def test_streams_follow_an_order_to_another_day_and_month(spark):
         assert days == expected
 
 
-def test_replayed_order_batch_changes_nothing(spark):
-    from cartwheel.streaming import read_order_versions, upsert_orders
-    table = fresh_dir() + "/orders"
-    columns = ["order_id", "order_date", "customer_id", "status", "total_amount", "store_id", "_loaded_at"]
-    batch = _orders(spark, [("A", "2024-01-01", "delivered", "2024-01-03 00:00:00"),
-                            ("A", "2024-01-01", "pending", "2024-01-02 00:00:00")]).select(*columns)
+def test_a_batch_reads_and_writes_only_the_buckets_of_its_orders(spark):
+    raw, out = fresh_dir(), fresh_dir()
+    _write_order_batches(spark, raw, [[(f"O{i}", "2024-01-01", "pending", "2024-01-01 00:00:00") for i in range(40)]])
+    orders_latest_state(spark, raw, out, buckets=8)
+    store = TableStore(spark, out)
+    before = _files(store, "orders_latest")
+    _write_order_batches(spark, raw, [[("O3", "2024-02-01", "delivered", "2024-02-01 00:00:00")]])
+    latest = orders_latest_state(spark, raw, out, buckets=5)  # the table keeps the buckets it has
+    assert len(before) == 8 and len(before & _files(store, "orders_latest")) == 7
+    stored = spark.table(store.table("orders_latest"))
+    assert stored.count() == latest.count() == 40 and latest.where("status = 'delivered'").count() == 1
+
+
+def test_a_replayed_batch_adds_nothing_twice(spark, monkeypatch):
+    raw, out = fresh_dir(), fresh_dir()
+    _write_order_batches(spark, raw, [[("A", "2024-01-01", "delivered", "2024-01-03 00:00:00"),
+                                       ("B", "2024-01-02", "delivered", "2024-01-02 00:00:00")]])
+    daily_revenue(spark, raw, out)
+    _write_order_batches(spark, raw, [[("A", "2024-01-02", "delivered", "2024-01-04 00:00:00")]])
+    replace, calls = TableStore.replace_partitions, []
+
+    def stops(*args):
+        calls.append(args)
+        raise RuntimeError("stopped between the two tables")
+
+    monkeypatch.setattr(TableStore, "replace_partitions", stops)
+    with pytest.raises(Exception):
+        daily_revenue(spark, raw, out)
+    monkeypatch.setattr(TableStore, "replace_partitions", replace)
+    assert calls
     for _ in range(2):
-        upsert_orders(batch, table, 0)
-        assert [r.status for r in read_order_versions(spark, table).collect()] == ["delivered"]
+        found = daily_revenue(spark, raw, out).collect()
+        assert [(r.order_date, r.revenue, r.orders) for r in found] == [(dt.date(2024, 1, 2), None, 2)]
 
 
 def test_stored_jobs_replace_their_table_and_streams_resume(spark, data_dir):
@@ -277,9 +307,9 @@ def test_stored_jobs_replace_their_table_and_streams_resume(spark, data_dir):
     home = home_dir(spark, "warehouse", base)
     assert home == home_dir(spark, "warehouse", base + "/") != home_dir(spark, "warehouse", data_dir + "/sf0.01")
     first = queries.dim_store(spark, base).count()
-    versions = TableStore(spark, home).versions("dim_store").count()
+    before = _files(TableStore(spark, home), "dim_store")
     assert queries.dim_store(spark, base).count() == first
-    assert TableStore(spark, home).versions("dim_store").count() == versions + 1
+    assert not before & _files(TableStore(spark, home), "dim_store")
     orders = queries.stream_orders_latest_state(spark, base).count()
     assert queries.stream_orders_latest_state(spark, base).count() == orders > 0
 
@@ -319,3 +349,46 @@ def test_views_publish_staging_and_stored_models_for_sql(spark, data_dir):
                      "WHERE status IS NOT NULL AND status <> 'cancelled'").first().n
     assert spark.sql("SELECT count(*) AS n FROM fact_orders").first().n == sold
     assert spark.sql("SELECT count(*) AS n FROM dim_date").first().n == 1096
+
+
+def _marts(spark, raw, as_of=None):
+    """The four marts as a full rebuild from ``raw`` gives them."""
+    from cartwheel.plans.loads import MART_AMOUNTS
+    from cartwheel.plans.warehouse import DEFAULT_AS_OF, build_models
+    return {name: df for name, df in build_models(spark, raw, as_of or DEFAULT_AS_OF) if name in MART_AMOUNTS}
+
+
+def test_refreshed_marts_equal_a_full_rebuild(spark, data_dir):
+    from cartwheel.plans.loads import refresh_marts
+    from cartwheel.plans.warehouse import write_all
+    from cartwheel.sources import read_sources
+    raw = read_sources(spark, f"{data_dir}/sf0.001", "raw_orders", "raw_order_items", "raw_products", "raw_customers",
+                       "raw_stores", "raw_categories", "raw_subcategories", "customer_updates")
+    orders, lines = raw["raw_orders"], raw["raw_order_items"]
+
+    def held(share):
+        """All rows but those whose hash falls above ``share``."""
+        return {**raw, "raw_orders": orders.where(F.pmod(F.xxhash64(*orders.columns), F.lit(100)) < share),
+                "raw_order_items": lines.where(F.pmod(F.xxhash64(*lines.columns), F.lit(100)) < share)}
+
+    def arrivals(name, low, high):
+        hashed = F.pmod(F.xxhash64(*raw[name].columns), F.lit(100))
+        return raw[name].where((hashed >= low) & (hashed < high))
+
+    store = TableStore(spark, fresh_dir())
+    write_all(store, _marts(spark, held(95)).items())
+    # Late, repeated and changed rows arrive in any order, over two runs; the last run comes twice.
+    for low, high in ((95, 98), (98, 100), (98, 100)):
+        refresh_marts(store, held(high), arrivals("raw_orders", low, high), arrivals("raw_order_items", low, high))
+    for name, expected in _marts(spark, raw).items():
+        found = store.read(name)
+        assert found.columns == expected.columns
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), name
+    before = _files(store, "fact_orders")
+    one = orders.where("order_date >= '2024-05-01'").limit(1)
+    refresh_marts(store, raw, one.limit(0), lines.limit(0))
+    assert _files(store, "fact_orders") == before
+    refresh_marts(store, raw, one, lines.limit(0))
+    assert len(before - _files(store, "fact_orders")) <= 1
+    with pytest.raises(SchemaMismatch):
+        refresh_marts(store, raw, one.drop("notes"), lines)
