@@ -181,9 +181,10 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 def return_rate_by_category(lines: DataFrame, alert_above: float = 10.0) -> DataFrame:
     """Percent of distinct sold orders returned, per category, with a quality score."""
-    returned = F.when(equals("order_status", "returned"), F.col("order_id"))
-    rate = percent(F.countDistinct(returned), F.countDistinct("order_id"))
-    return lines.groupBy("category").agg(rate.alias("return_rate")).select(
+    # One row per category and order first, so that orders are counted, not told apart.
+    orders = lines.groupBy("category", "order_id").agg(F.count_if(equals("order_status", "returned")).alias("returned"))
+    rate = percent(F.count_if(F.col("returned") > 0), F.count("order_id"))
+    return orders.groupBy("category").agg(rate.alias("return_rate")).select(
         "category", "return_rate",
         (F.lit(100.0) - F.col("return_rate")).alias("quality_score"),
         (F.col("return_rate") > alert_above).alias("alert"))

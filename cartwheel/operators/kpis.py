@@ -137,6 +137,54 @@ def kpi(name: str, frame: DataFrame, by: list[str] | tuple[str, ...] = ()) -> Da
     return frame.groupBy(*by).agg(KPIS[name].value().alias(name))
 
 
+LEVELS = ("year", "quarter", "month", "day")
+
+
+def _per_period(days: DataFrame, key: str, sums: list[str]) -> DataFrame:
+    """Rows per ``key`` and day summed up per ``key`` and period of every calendar level."""
+    periods = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), F.trunc("order_date", level).alias("period_start"))
+                                  if level != "day" else F.struct(F.lit(level).alias("level"), F.col("order_date").alias("period_start"))
+                                  for level in LEVELS)))
+    return (days.select(periods.alias("p"), key, *sums).groupBy("p.level", "p.period_start", key)
+            .agg(*(F.sum(c).alias(c) for c in sums)))
+
+
+def kpis_by_calendar_level(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order and line KPI for each year, quarter, month and day with sold orders.
+
+    ``orders`` are sold order rows, ``lines`` sold lines. Rows are first reduced
+    to one per customer (or order) and day; only these few are copied to the
+    four levels and summed per customer and period, so that a distinct count is
+    a plain count of what is left, exact at every level.
+    """
+    def times(condition: Column) -> Column:
+        return F.count_if(flag(condition))
+
+    customers = _per_period(orders.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("sold"), F.sum("total_amount").alias("revenue"),
+        times(equals("status", "delivered")).alias("delivered"), times(equals("status", "returned")).alias("returned"),
+        times(equals("shipping_method", "express")).alias("express"), times(F.col("discount_amount") > 0).alias("discounted")),
+        "customer_id", ["sold", "revenue", "delivered", "returned", "express", "discounted"])
+    sold, revenue = F.sum("sold"), F.sum("revenue").cast("decimal(22,2)")
+    buyers, delivered = F.count("customer_id"), F.count_if((F.col("delivered") > 0) & F.col("customer_id").isNotNull())
+    by_orders = customers.groupBy("level", "period_start").agg(
+        revenue.alias("total_revenue"), F.sum("delivered").alias("total_orders"),
+        ratio(revenue, sold).alias("average_order_value"), delivered.alias("total_customers"),
+        ratio(revenue, buyers).alias("customer_lifetime_value"), percent(delivered, buyers).alias("conversion_rate"),
+        percent(F.sum("returned"), sold).alias("return_rate"),
+        percent(F.count_if(F.col("sold") >= 2), F.count(F.lit(1))).alias("repeat_customer_rate"),
+        percent(F.sum("express"), sold).alias("express_shipping_pct"),
+        percent(F.sum("discounted"), sold).alias("discount_rate"))
+    per_order = _per_period(lines.groupBy("order_id", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("profit").alias("profit"), F.sum("net_line_total").alias("net")),
+        "order_id", ["lines", "profit", "net"])
+    by_lines = per_order.groupBy("level", "period_start").agg(
+        F.sum("profit").cast("decimal(38,6)").alias("total_profit"),
+        percent(F.sum("profit"), F.sum("net")).alias("profit_margin"),
+        ratio(F.sum("lines"), F.count("order_id")).alias("avg_products_per_order"))
+    return by_orders.join(by_lines, ["level", "period_start"], "left")
+
+
 def kpi_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """All catalogue KPIs over all dates as (kpi_name, value) rows.
 

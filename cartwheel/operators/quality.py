@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import CUSTOMER_STATUSES, ORDER_STATUSES
@@ -52,30 +52,47 @@ def check_accepted_values(df: DataFrame, column: str, values: tuple[str, ...]) -
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def negative_revenue() -> Column:
+    return F.col("total_amount") < 0
+
+
 def check_revenue_non_negative(fact_orders: DataFrame) -> DataFrame:
-    return fact_orders.filter(F.col("total_amount") < 0).select("order_id")
+    return fact_orders.filter(negative_revenue()).select("order_id")
+
+
+def invalid_profit(allow_negative: bool = False) -> Column:
+    bad = F.col("profit") > F.col("net_line_total")
+    return bad if allow_negative else bad | (F.col("profit") < 0)
 
 
 def check_profit_validity(fact_lines: DataFrame, allow_negative: bool = False) -> DataFrame:
     """Sold lines whose profit exceeds their net revenue (or is negative, by default)."""
-    bad = F.col("profit") > F.col("net_line_total")
-    if not allow_negative:
-        bad = bad | (F.col("profit") < 0)
-    return fact_lines.filter(bad).select("order_item_id")
+    return fact_lines.filter(invalid_profit(allow_negative)).select("order_item_id")
+
+
+def no_quantity() -> Column:
+    return F.col("quantity") <= 0
 
 
 def check_quantity_positive(fact_lines: DataFrame) -> DataFrame:
-    return fact_lines.filter(F.col("quantity") <= 0).select("order_item_id", "quantity")
+    return fact_lines.filter(no_quantity()).select("order_item_id", "quantity")
+
+
+def unknown_order_status() -> Column:
+    return ~F.col("order_status").isin(*ORDER_STATUSES)
 
 
 def check_order_status(fact_lines: DataFrame) -> DataFrame:
     """One row per sold line whose order status is outside the known statuses."""
-    return (fact_lines.filter(~F.col("order_status").isin(*ORDER_STATUSES))
-            .select("order_id", "order_status"))
+    return fact_lines.filter(unknown_order_status()).select("order_id", "order_status")
+
+
+def unknown_customer_status(status: str = "status") -> Column:
+    return ~F.col(status).isin(*CUSTOMER_STATUSES)
 
 
 def check_customer_status(dim_customers: DataFrame, status: str = "status") -> DataFrame:
-    return (dim_customers.filter(~F.col(status).isin(*CUSTOMER_STATUSES))
+    return (dim_customers.filter(unknown_customer_status(status))
             .select("customer_id", F.col(status).alias("status")))
 
 
@@ -181,27 +198,32 @@ def column_tests(models: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class WarehouseTest:
-    """A row-level test of the built warehouse and where it belongs."""
+    """A test of the built warehouse and where it belongs.
+
+    ``run`` returns the violating rows. Where a single row of the first model
+    shows the violation, ``row`` is the condition for it.
+    """
     name: str
     tag: str
     critical: bool
     models: tuple[str, ...]
     run: Callable[[dict[str, DataFrame]], DataFrame]
+    row: Callable[[], Column] | None = None
 
 
 REPORT_SCHEMA = "check_name string, tag string, is_critical boolean, violations bigint, status string"
 
 WAREHOUSE_TESTS: tuple[WarehouseTest, ...] = (
     WarehouseTest("check_revenue_non_negative", "kpi_sanity", True, ("fact_orders",),
-                  lambda m: check_revenue_non_negative(m["fact_orders"])),
+                  lambda m: check_revenue_non_negative(m["fact_orders"]), negative_revenue),
     WarehouseTest("check_profit_validity", "kpi_sanity", True, ("fact_order_items",),
-                  lambda m: check_profit_validity(m["fact_order_items"])),
+                  lambda m: check_profit_validity(m["fact_order_items"]), invalid_profit),
     WarehouseTest("check_quantity_positive", "data_quality", True, ("fact_order_items",),
-                  lambda m: check_quantity_positive(m["fact_order_items"])),
+                  lambda m: check_quantity_positive(m["fact_order_items"]), no_quantity),
     WarehouseTest("check_order_status", "data_quality", False, ("fact_order_items",),
-                  lambda m: check_order_status(m["fact_order_items"])),
+                  lambda m: check_order_status(m["fact_order_items"]), unknown_order_status),
     WarehouseTest("check_customer_status", "data_quality", False, ("dim_customer_scd1",),
-                  lambda m: check_customer_status(m["dim_customer_scd1"])),
+                  lambda m: check_customer_status(m["dim_customer_scd1"]), unknown_customer_status),
     WarehouseTest("check_orphan_items", "referential_integrity", True,
                   ("fact_order_items", "fact_orders"),
                   lambda m: check_orphan_items(m["fact_order_items"], m["fact_orders"])),
@@ -230,16 +252,25 @@ def select_tests(tag: str | None = None, model: str | None = None) -> list[Wareh
 def quality_report(models: dict[str, DataFrame], tests: list[WarehouseTest]) -> DataFrame:
     """One row per test: name, tag, criticality, violation count, pass or fail.
 
-    Each test's violations are counted on the executors; the per-test counts
-    are unioned into one result, so nothing but ten numbers reaches the driver.
+    All tests that look at single rows of one model share one pass over it;
+    each of the others counts its violations in its own. Only the counts are
+    brought together.
     """
-    parts = []
+    counts = [t.run(models).agg(F.count(F.lit(1)).alias("violations")).select(F.lit(t.name).alias("check_name"), "violations")
+              for t in tests if t.row is None]
+    by_row: dict[str, list[WarehouseTest]] = {}
     for t in tests:
-        counted = t.run(models).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(counted.select(
-            F.lit(t.name).alias("check_name"), F.lit(t.tag).alias("tag"),
-            F.lit(t.critical).alias("is_critical"), "violations",
-            F.when(F.col("violations") > 0, "fail").otherwise("pass").alias("status")))
-    if not parts:
+        if t.row is not None:
+            by_row.setdefault(t.models[0], []).append(t)
+    for model, own in by_row.items():
+        wide = models[model].agg(*(F.count_if(t.row()).alias(t.name) for t in own))
+        counts.append(wide.unpivot([], [t.name for t in own], "check_name", "violations"))
+    if not counts:
         return SparkSession.active().createDataFrame([], REPORT_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+
+    def of_test(value: Callable[[WarehouseTest], object]) -> Column:
+        return F.element_at(F.create_map(*(F.lit(x) for t in tests for x in (t.name, value(t)))), F.col("check_name"))
+
+    return reduce(DataFrame.unionByName, counts).select(
+        "check_name", of_test(lambda t: t.tag).alias("tag"), of_test(lambda t: t.critical).alias("is_critical"), "violations",
+        F.when(F.col("violations") > 0, "fail").otherwise("pass").alias("status"))

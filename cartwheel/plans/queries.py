@@ -66,6 +66,13 @@ def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame,
     return store.read(name)
 
 
+def _lines_of_sold_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines without product attributes, for jobs that need none."""
+    lines, orders = _src(spark, base_dir, "raw_order_items", "raw_orders")
+    sold = sold_orders(orders).select("order_id", "order_date", F.col("status").alias("order_status"))
+    return lines.join(sold, "order_id").select("*", F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+
+
 def _sold_lines(spark: SparkSession, base_dir: str, product_how: str = "left") -> DataFrame:
     lines, orders, products = _src(spark, base_dir, "raw_order_items", "raw_orders",
                                    "raw_products")
@@ -259,7 +266,8 @@ def _monthly_order_kpi(name: str):
 
 def _monthly_line_kpi(name: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return kpis.kpi(name, _sold_lines(spark, base_dir), MONTH)
+        lines = _lines_of_sold_orders if name == "avg_products_per_order" else _sold_lines
+        return kpis.kpi(name, lines(spark, base_dir), MONTH)
     job.__name__ = f"kpi_{name}"
     job.__doc__ = f"Monthly {kpis.KPIS[name].display_name}: {kpis.KPIS[name].definition}"
     return job
@@ -291,6 +299,12 @@ kpi_product_margin = _category_product_kpi("product_margin")
 kpi_active_product_count = _category_product_kpi("active_product_count")
 
 
+def kpis_by_calendar_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All order and sales KPIs for every year, quarter, month and day, to drill down from year to day."""
+    lines, orders, products = _src(spark, base_dir, "raw_order_items", "raw_orders", "raw_products")
+    return kpis.kpis_by_calendar_level(sold_orders(orders), line_fact(lines, orders, products))
+
+
 def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-history KPI values with display names, categories and definitions."""
     return kpis.kpi_cards(kpi_scorecard(spark, base_dir), kpis.kpi_catalog(spark))
@@ -523,12 +537,12 @@ def check_profit_validity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_quantity_positive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold lines with a zero or negative quantity."""
-    return quantity_check(_sold_lines(spark, base_dir))
+    return quantity_check(_lines_of_sold_orders(spark, base_dir))
 
 
 def check_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold lines whose order status is outside the known statuses."""
-    return order_status_check(_sold_lines(spark, base_dir))
+    return order_status_check(_lines_of_sold_orders(spark, base_dir))
 
 
 def check_customer_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,7 +553,7 @@ def check_customer_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_orphan_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold lines whose order is missing from the order fact."""
-    return orphan_items_check(_sold_lines(spark, base_dir), _fact_orders(spark, base_dir))
+    return orphan_items_check(_lines_of_sold_orders(spark, base_dir), _fact_orders(spark, base_dir))
 
 
 def check_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -587,6 +601,21 @@ def check_subcategory_category(spark: SparkSession, base_dir: str) -> DataFrame:
         categories.select("category_id"), "category_id", "left_anti").select("subcategory_id", "category_id")
 
 
+# How stores sell in the holiday season and on weekends.
+STORE_SEASONS = """
+SELECT s.store_id, s.store_name, f.order_year, d.is_holiday_season, d.is_weekend,
+       count(*) AS orders, sum(f.total_amount) AS revenue
+FROM fact_orders f JOIN dim_store s ON f.store_id = s.store_id JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY ALL
+"""
+
+
+def models_by_sql(spark: SparkSession, base_dir: str, question: str = STORE_SEASONS) -> DataFrame:
+    """The answer to a question in SQL, in which every model of the warehouse can be read by its name."""
+    warehouse.register_views(spark, base_dir, as_of=BUILD_TIME)
+    return spark.sql(question)
+
+
 def quality_report_by_tag(spark: SparkSession, base_dir: str, tag: str = "critical") -> DataFrame:
     """The data tests that carry ``tag``, run after building only the models they read."""
     return warehouse.test_run(spark, base_dir, home_dir(spark, "warehouse", base_dir), tag=tag,

@@ -25,7 +25,8 @@ from ..operators.dimensions import (DEFAULT_CALENDAR, dim_customer_scd1, dim_dat
 from ..operators.facts import fact_order_items, fact_orders, int_order_items_enriched
 from ..operators.history import dim_customer_scd2
 from ..operators.quality import TESTED_MODELS, column_tests, quality_report, select_tests
-from ..operators.reports import rpt_customer_performance, rpt_product_performance
+from ..operators.kpis import kpi_catalog
+from ..operators.reports import kpi_daily_metrics, rpt_customer_performance, rpt_product_performance
 from ..operators.sources_audit import row_counts
 from ..operators.staging import (stg_categories, stg_customers, stg_order_items, stg_orders,
                                  stg_products, stg_stores, stg_subcategories)
@@ -125,22 +126,26 @@ STAGING_VIEWS = {
 }
 
 
-def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> list[str]:
-    """Publish the staging views, and the stored models if a warehouse is given,
-    as temporary views for SQL access (``spark.sql("SELECT ... FROM fact_orders")``).
+def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> list[str]:
+    """Publish every model of the warehouse under its own name for SQL access
+    (``spark.sql("SELECT ... FROM fact_orders")``); returns the names.
 
-    Views are lazy: staging views read the raw tables, model views the
-    stored tables. Returns the view names.
+    These are temporary views, computed from the raw tables when a question
+    needs them. With ``warehouse_dir``, the stored models are read from there.
     """
-    names = []
-    for view, (source, build) in STAGING_VIEWS.items():
-        build(read_source(spark, raw_dir, source)).createOrReplaceTempView(view)
-        names.append(view)
-    if warehouse_dir is not None:
-        for name, df in stored_models(spark, warehouse_dir).items():
-            df.createOrReplaceTempView(name)
-            names.append(name)
-    return names
+    raw = read_sources(spark, raw_dir, *SOURCE_NAMES)
+    models = {view: build(raw[source]) for view, (source, build) in STAGING_VIEWS.items()}
+    models["int_order_items_enriched"] = int_order_items_enriched(
+        raw["raw_order_items"], raw["raw_orders"], raw["raw_products"])
+    models["int_product_snowflake"] = int_product_snowflake(
+        raw["raw_products"], raw["raw_subcategories"], raw["raw_categories"])
+    models["kpi_catalog"] = kpi_catalog(spark)
+    models["kpi_daily_metrics"] = kpi_daily_metrics(raw["raw_orders"], raw["raw_order_items"], raw["raw_products"])
+    models |= build_models(spark, raw, as_of) if warehouse_dir is None else stored_models(spark, warehouse_dir)
+    for name, df in models.items():
+        df.createOrReplaceTempView(name)
+    return list(models)
 
 
 def stored_models(spark: SparkSession, warehouse_dir: str,
