@@ -11,22 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import table
+from cartwheel.llm.common import table, text_of
 from cartwheel.llm.decontaminate import without_benchmark
 from cartwheel.llm.line_templates import drop_recurring_lines
 from cartwheel.llm.mixture import mix_sources
 from cartwheel.llm.simhash import near_duplicates
-from cartwheel.llm.toxicity import score_toxicity
+from cartwheel.llm.toxicity import toxicity, train
 from cartwheel.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    return score_toxicity(docs, table(spark, folder, "labels")).where("predicted = 0").select(docs.columns)
+    model = train(docs, table(spark, folder, "labels"))
+    return docs.where(toxicity(model, text_of()) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without lines that an earlier document has; ``n_chars`` follows the text that is left."""
+    """All documents, without lines and sentences that an earlier document has; ``n_chars`` follows what is left."""
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return drop_recurring_lines(docs).withColumn("n_chars", n_chars)
 
