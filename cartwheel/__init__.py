@@ -9,7 +9,7 @@ metrics, analyst queries and data-quality checks.
 Layout:
 
 - ``cartwheel.sources``: declared raw schemas, typed reads, CSV seeds and the
-  versioned table store used for every stored model.
+  stored tables of the session's catalog.
 - ``cartwheel.functions``: column expressions shared by the operators
   (flags, surrogate keys, ratios, calendar helpers).
 - ``cartwheel.operators``: pure DataFrame-to-DataFrame transformations.

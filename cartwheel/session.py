@@ -107,7 +107,7 @@ def home_dir(spark: SparkSession, label: str, source_dir: str) -> str:
     """The folder under the shared folder where jobs of ``label`` over one source folder keep their state.
 
     It is the same on every run, so a build replaces the tables of the last
-    one and a stream resumes from its checkpoint.
+    one and a stream resumes from its checkpoint, as long as the catalog knows them.
     """
     name = source_dir.rstrip("/")
     digest = hashlib.sha256(name.encode()).hexdigest()[:12]
