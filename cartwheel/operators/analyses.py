@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import (equals, fiscal_quarter, flag, month_start, percent, ratio,
+from ..functions import (equals, fiscal_quarter, flag, is_not_cancelled, month_start, percent, ratio,
                          round_half_up_cents)
+from ..session import cut
 from .facts import sold_orders
 from .history import as_of_join, midnight
 from .kpis import KPIS
-from .staging import full_name
+from .reports import customer_tier
+from .staging import full_name, net_amount
 
 
 def star_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -353,3 +355,88 @@ def customer_base_monthly(history: DataFrame, first: dt.date, last: dt.date) ->
     covered = (F.col("valid_from") <= F.col("month_end")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > midnight("month_end")))
     return months.filter(covered).groupBy("month_end", "status", "region").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def customer_tier_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Since when each known customer has been of which value tier.
+
+    A row per customer and tier held at the end of some day, from the first
+    sold order on. Order rows are counted per customer and day before anything
+    else, so the running count of a customer sees at most one row a day.
+    """
+    days = (sold_orders(orders).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("rows"))
+            .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    per_customer = Window.partitionBy("customer_id")
+    so_far = days.select("customer_id", "order_date",
+                         F.sum("rows").over(per_customer.orderBy("order_date")).alias("orders"))
+    # Orders only add up, so a tier never comes back once it is left.
+    tiers = so_far.groupBy("customer_id", customer_tier(F.col("orders")).alias("tier")).agg(
+        F.min("order_date").alias("valid_from"), F.min("orders").alias("orders"))
+    valid_to = F.lead("valid_from").over(per_customer.orderBy("valid_from"))
+    return tiers.select("customer_id", "tier", "valid_from", valid_to.alias("valid_to"),
+                        valid_to.isNull().alias("is_current"), "orders")
+
+
+def revenue_restatement_monthly(orders: DataFrame) -> DataFrame:
+    """Orders and revenue of each month as known when it closed, and as known now.
+
+    ``orders`` holds every version of an order that was ever loaded. A month
+    closes when the next one begins; a version is the one known at that moment
+    if it was loaded before and the next version was not. Repeated loads of
+    one version go before the versions of an order are put in a row.
+    """
+    month = month_start("order_date")
+    versions = orders.select(
+        "order_id", "_loaded_at", month.alias("order_month"), is_not_cancelled("status").alias("counts"), "total_amount").distinct()
+    loads = Window.partitionBy("order_id")
+    closes = midnight(F.add_months("order_month", 1))
+    following = F.lead("_loaded_at").over(loads.orderBy("_loaded_at"))
+    known = versions.select(
+        "order_month", "counts", "total_amount",
+        ((F.col("_loaded_at") < closes) & (following.isNull() | (following >= closes))).alias("at_close"),
+        following.isNull().alias("now"),
+        (F.min("_loaded_at").over(loads) >= closes).alias("late")).where("counts AND (at_close OR now)")
+
+    def revenue(state: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(state), F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)")
+
+    return known.groupBy("order_month").agg(
+        F.count_if("at_close").alias("orders_at_close"), revenue("at_close").alias("revenue_at_close"),
+        F.count_if("now").alias("orders_now"), revenue("now").alias("revenue_now"),
+        F.count_if(F.col("now") & F.col("late")).alias("late_orders")).select(
+        "order_month", "orders_at_close", "revenue_at_close", "orders_now", "revenue_now",
+        (F.col("revenue_now") - F.col("revenue_at_close")).alias("restated"), "late_orders")
+
+
+def sku_rationalization(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Active products ranked by net revenue within their category, with the share of all up to each.
+
+    Sales are added up per product before they meet the products. One category
+    may hold most products, so the ranking doesn't gather a category in one
+    task: products are dealt out in ranking order, each task ranks its slice,
+    and the totals of the slices ahead are added.
+    """
+    sales = (lines.select("order_id", "product_id", "quantity", net_amount().alias("net"))
+             .join(sold_orders(orders).select("order_id", "order_date"), "order_id")
+             .groupBy("product_id").agg(F.sum("net").alias("net"), F.sum("quantity").alias("sold"),
+                                        F.max("order_date").alias("last_sold")))
+    listed = products.where("is_active").join(sales, "product_id", "left").select(
+        "product_id", "product_name", "category",
+        F.coalesce("net", F.lit(0)).cast("decimal(38,6)").alias("net_revenue"),
+        F.coalesce("sold", F.lit(0)).cast("bigint").alias("units"),
+        (F.col("net") - F.col("unit_cost") * F.col("sold")).cast("decimal(38,6)").alias("total_profit"), "last_sold")
+
+    ranking = [F.desc("net_revenue"), F.col("product_id")]
+    dealt = cut(listed.repartitionByRange("category", *ranking).withColumn("slice", F.spark_partition_id()))
+    slices = dealt.groupBy(F.col("category").alias("of_category"), F.col("slice").alias("of_slice")).agg(
+        F.count(F.lit(1)).alias("size"), F.sum("net_revenue").alias("revenue"))
+    category = Window.partitionBy("of_category")
+    ahead = category.orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("of_category", "of_slice", F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("ranked_ahead"),
+                           F.coalesce(F.sum("revenue").over(ahead), F.lit(0)).alias("revenue_ahead"),
+                           F.sum("revenue").over(category).alias("category_revenue"))
+    within = Window.partitionBy("category", "slice").orderBy(*ranking)
+    up_to_here = F.sum("net_revenue").over(within.rowsBetween(Window.unboundedPreceding, 0)) + F.col("revenue_ahead")
+    return dealt.join(slices, F.col("category").eqNullSafe(F.col("of_category")) & (F.col("slice") == F.col("of_slice"))).select(
+        *listed.columns, (F.row_number().over(within) + F.col("ranked_ahead")).cast("int").alias("revenue_rank"),
+        F.when(F.col("category_revenue") > 0, ratio(up_to_here, F.col("category_revenue"))).alias("cumulative_share"))

@@ -9,14 +9,15 @@ left outer join only to filter its NULLs.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import CUSTOMER_STATUSES, ORDER_STATUSES
+from ..functions import CUSTOMER_STATUSES, ORDER_STATUSES, ntz
 from .history import midnight
 
 
@@ -123,21 +124,34 @@ def check_scd2_no_overlaps(dim_scd2: DataFrame, strict: bool = False) -> DataFra
 
     Version a overlaps b when a starts before b ends and a is open or ends
     after b starts. As coded, an open b never overlaps; ``strict`` treats an
-    open b as ending never. Written as a semi join on customer_id with the
-    range as a residual condition; repeats of a version are compared once.
+    open b as ending never.
+
+    A customer's versions are swept once in order of time, so the cost grows
+    with their number. When a version ends, all that started before it have
+    been passed; it overlaps one of them if the latest end among those with
+    another key is after its own start. For that the sweep keeps the latest
+    end, and the latest one under any other key than that one's. Repeats of a
+    version are counted before the sweep and given back after it.
     """
-    a = dim_scd2.select("customer_id", "customer_key", "valid_from", "valid_to")
-    b = dim_scd2.select(F.col("customer_id").alias("b_customer_id"),
-                        F.col("customer_key").alias("b_key"),
-                        F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to")).distinct()
-    starts_before_b_ends = midnight("valid_from") < F.col("b_to")
-    if strict:
-        starts_before_b_ends = F.col("b_to").isNull() | starts_before_b_ends
-    cond = ((F.col("customer_id") == F.col("b_customer_id"))
-            & ~F.col("customer_key").eqNullSafe(F.col("b_key"))
-            & starts_before_b_ends
-            & (F.col("valid_to").isNull() | (F.col("valid_to") > midnight("b_from"))))
-    return a.join(b, cond, "left_semi").select("customer_id", "valid_from", "valid_to")
+    versions = (dim_scd2.where("customer_id IS NOT NULL").groupBy("customer_id", "customer_key", "valid_from", "valid_to")
+                .agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    end = F.coalesce("valid_to", ntz(dt.datetime.max)) if strict else F.col("valid_to")
+    # Each version passes twice: when it starts, and when it ends and asks for overlaps.
+    passes = versions.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("asks")).select(
+        "*", F.when(F.col("asks"), F.col("valid_to")).otherwise(midnight("valid_from")).alias("at"),
+        F.when(~F.col("asks") & end.isNotNull(), F.struct(end.alias("end"), F.col("customer_key").alias("key"))).alias("started"))
+    # What starts at the very moment a version ends comes after it; open versions ask last of all.
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("at").asc_nulls_last(), F.col("asks") == F.col("at").isNull())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    swept = passes.withColumn("latest", F.max("started").over(so_far)).withColumn("before", F.lag("latest").over(in_time))
+    # The earlier of two ends with different keys is the latest one under another key, or was so before.
+    passed_over = F.when(F.col("before").isNotNull() & F.col("started").isNotNull()
+                         & ~F.col("before.key").eqNullSafe(F.col("started.key")), F.least("before", "started"))
+    swept = swept.withColumn("other", F.max(passed_over).over(so_far))
+    others_end = F.when(F.col("latest.key").eqNullSafe(F.col("customer_key")), F.col("other.end")).otherwise(F.col("latest.end"))
+    return (swept.where(F.col("asks") & (midnight("valid_from") < others_end))
+            .select("customer_id", "valid_from", "valid_to", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+            .drop("copy"))
 
 
 def check_scd2_one_current(dim_scd2: DataFrame, strict: bool = False) -> DataFrame:

@@ -691,6 +691,21 @@ def customer_base_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.customer_base_monthly(_history(spark, base_dir), *DEFAULT_CALENDAR)
 
 
+def customer_tier_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when each customer has been of low, medium or high value."""
+    return analyses.customer_tier_history(*_src(spark, base_dir, "raw_customers", "raw_orders"))
+
+
+def revenue_restatement_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of each month as known at its close against now: what late orders, returns and cancellations changed."""
+    return analyses.revenue_restatement_monthly(read_source(spark, base_dir, "raw_orders"))
+
+
+def sku_rationalization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active products of each category by revenue with their cumulative share, to find the long tail to drop."""
+    return analyses.sku_rationalization(*_src(spark, base_dir, "raw_products", "raw_order_items", "raw_orders"))
+
+
 # --- streams --------------------------------------------------------------------------------------
 
 def stream_orders_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from ..operators.dimensions import (DEFAULT_CALENDAR, dim_customer_scd1, dim_dat
                                     int_product_snowflake)
 from ..operators.facts import fact_order_items, fact_orders, int_order_items_enriched
 from ..operators.history import dim_customer_scd2
-from ..operators.quality import TESTED_MODELS, column_tests, quality_report, select_tests
+from ..operators.quality import TESTED_MODELS, WarehouseTest, column_tests, quality_report, select_tests
 from ..operators.kpis import kpi_catalog
 from ..operators.reports import kpi_daily_metrics, rpt_customer_performance, rpt_product_performance
 from ..operators.sources_audit import row_counts
@@ -61,15 +61,17 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.datet
         raw["raw_products"], raw["raw_order_items"], raw["raw_orders"])
 
 
-def write_all(store: TableStore, models, threads: int = DEFAULT_THREADS) -> None:
+def write_all(store: TableStore, models, threads: int = DEFAULT_THREADS, prefix: str = "") -> None:
     """Write (name, DataFrame) pairs, up to ``threads`` Spark jobs at a time.
 
+    ``prefix`` goes before the names of the tables.
+
     Stored models depend only on the raw sources, so they can be written
     concurrently; each still becomes current only when its own write has
     succeeded. The first failure is raised after the running writes finish.
     """
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(store.write, name, df, PARTITIONED.get(name, ()))
+        futures = [pool.submit(store.write, prefix + name, df, PARTITIONED.get(name, ()))
                    for name, df in models]
         for future in futures:
             future.result()
@@ -171,3 +173,56 @@ def test_run(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     store = TableStore(spark, warehouse_dir)
     store.write("data_test_report", report)
     return store.read("data_test_report")
+
+
+CANDIDATE = "candidate_"  # goes before the name of a model that is not released yet
+RELEASE_SCHEMA = ("model_name string, violations bigint, released boolean, "
+                  "rows_before bigint, rows_built bigint, rows_after bigint")
+
+
+def release_groups(tests: Collection[WarehouseTest]) -> list[set[str]]:
+    """The stored models in groups that are released together: those that one test reads."""
+    groups = [{name} for name in STORED_MODELS]
+    for test in tests:
+        touched = [g for g in groups if g & set(test.models)]
+        groups = [g for g in groups if g not in touched] + [set().union(*touched)]
+    return groups
+
+
+def tested_release(store: TableStore, raw: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF,
+                   threads: int = DEFAULT_THREADS) -> DataFrame:
+    """Rebuild all models next to the published ones and publish those that pass their critical tests.
+
+    The new versions are built and tested as tables of their own, so readers
+    see the old ones until the tests are done. Models that one critical test
+    reads are published together or not at all. A rejected version stays in
+    its candidate table, where its rows can be looked into, until the next
+    release. If the run fails, all published tables stay as they are.
+
+    Returns one row per model: the violations found, whether it was released,
+    and the rows of the old version (missing if there was none), of the new
+    one, and of the one that readers see now.
+    """
+    def count(names: dict[str, str]) -> dict[str, int]:
+        tables = {model: store.read(table) for model, table in names.items() if store.exists(table)}
+        return {r["model_name"]: r["row_count"] for r in row_counts(tables).collect()} if tables else {}
+
+    published = {name: name for name in STORED_MODELS}
+    candidates = {name: CANDIDATE + name for name in STORED_MODELS}
+    before = count(published)
+    write_all(store, build_models(store.spark, raw, as_of), threads, CANDIDATE)
+    built = count(candidates)
+
+    tests = select_tests("critical")
+    report = quality_report({name: store.read(table) for name, table in candidates.items()}, tests)
+    found = {r["check_name"]: r["violations"] for r in report.collect()}
+    violations = {}
+    for group in release_groups(tests):
+        total = sum(found[test.name] for test in tests if group & set(test.models))
+        violations |= dict.fromkeys(group, total)
+        if total == 0:
+            store.replace_by({name: candidates[name] for name in sorted(group)})
+    after = count(published)
+    return store.spark.createDataFrame(
+        [(name, violations[name], violations[name] == 0, before.get(name), built[name], after.get(name))
+         for name in STORED_MODELS], RELEASE_SCHEMA)

@@ -111,6 +111,30 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
         self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.table(name)}")
 
+    def replace_by(self, newer: dict[str, str]) -> None:
+        """Let each table of ``newer`` take the place of the one it is listed for: all of them, or none.
+
+        If a step fails, the tables that already changed places change back.
+        """
+        moved, replaced = [], []
+
+        def rename(old: str, new: str) -> None:
+            self.spark.sql(f"ALTER TABLE {self.table(old)} RENAME TO {self.table(new)}")
+            moved.append((old, new))
+
+        try:
+            for name, candidate in newer.items():
+                if self.exists(name):
+                    replaced.append(f"{name}_{uuid.uuid4().hex[:8]}")
+                    rename(name, replaced[-1])
+                rename(candidate, name)
+        except Exception:
+            for old, new in reversed(moved[:]):
+                rename(new, old)
+            raise
+        for name in replaced:
+            self.spark.sql(f"DROP TABLE {self.table(name)}")
+
     def _add(self, table: str, partitions: list[tuple[Row, str]]) -> None:
         if partitions:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(

@@ -38,11 +38,11 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "ReadSchema: struct<order_date:date,status:string,total_amount:decimal(12,2)>" in plan
 
 
-def test_as_of_and_overlap_checks_use_key_joins(spark, data_dir):
+def test_as_of_join_uses_keys_and_overlap_check_needs_no_join(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    for job in (queries.order_customer_as_of, queries.check_scd2_no_overlaps):
-        plan = physical_plan(job(spark, base))
-        assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    plan = physical_plan(queries.order_customer_as_of(spark, base))
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+    assert "Join" not in physical_plan(queries.check_scd2_no_overlaps(spark, base))
 
 
 def test_approx_daily_unique_customers_within_five_percent(spark, data_dir):
