@@ -23,16 +23,19 @@ from .reports import customer_tier
 from .staging import full_name, net_amount
 
 
-def star_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def star_revenue(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Net revenue and distinct orders by fiscal quarter, customer region and category.
 
-    ``lines`` are sold lines of known products; lines of unknown customers
-    drop out. Quarters pool all years.
+    Sold lines of known products and customers count; quarters pool all years.
+    Orders take on their customer's region before they meet the lines, so
+    lines are never shuffled by customer.
     """
-    regions = customers.select("customer_id", "region")
-    return (lines.join(regions, "customer_id", "inner")
-            .groupBy(fiscal_quarter("order_date").alias("fiscal_quarter"), "region", "category")
-            .agg(F.sum("net_line_total").cast("decimal(38,6)").alias("revenue"),
+    regional = (sold_orders(orders).select("order_id", "order_date", "customer_id")
+                .join(customers.select("customer_id", "region"), "customer_id").drop("customer_id"))
+    sales = (lines.select("order_id", "product_id", net_amount().alias("net")).join(regional, "order_id")
+             .join(products.select("product_id", "category"), "product_id"))
+    return (sales.groupBy(fiscal_quarter("order_date").alias("fiscal_quarter"), "region", "category")
+            .agg(F.sum("net").cast("decimal(38,6)").alias("revenue"),
                  F.countDistinct("order_id").alias("orders")))
 
 

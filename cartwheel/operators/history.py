@@ -118,17 +118,13 @@ SALT_BUCKETS = 32
 def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Keys holding at least ``share`` of the rows of ``facts`` (at most 1/share keys).
 
-    Rows are counted per key with map-side partial aggregation; only the
-    qualifying keys, a list of bounded length, reach the driver.
+    Rows are counted once, per key and with map-side partial aggregation; only
+    the qualifying keys, a list of bounded length, reach the driver.
     """
-    total = facts.count()
-    if total == 0:
-        return []
-    threshold = max(share * total, 1.0)
-    limit = int(1 / share) + 1
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    threshold = counts.agg(F.sum("_n") * F.lit(share)).scalar()
     return [r[0] for r in counts.filter((F.col("_n") >= threshold) & F.col(key).isNotNull())
-            .select(key).limit(limit).collect()]
+            .select(key).collect()]
 
 
 def as_of_join(facts: DataFrame, history: DataFrame, key: str, time_col: str,

@@ -186,26 +186,29 @@ def column_tests(models: dict[str, DataFrame]) -> DataFrame:
 
     A unique column fails once per repeated value, a required one once per
     missing value. With both taxonomy models, subcategories of unknown
-    categories are counted too.
+    categories are counted too. One count per value answers both tests of a key.
     """
     found = []
 
-    def add(model: str, column: str, test: str, violations: DataFrame) -> None:
-        failures = violations.agg(F.count(F.lit(1)).alias("failures"))
-        found.append(failures.select(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
-                                     F.lit(test).alias("test_name"), "failures"))
+    def add(model: str, counts: DataFrame, column: Column, test: Column) -> None:
+        found.append(counts.select(F.lit(model).alias("model_name"), column.alias("column_name"),
+                                   test.alias("test_name"), "failures"))
 
     for name, df in models.items():
-        key = (MODEL_KEYS[name],) if name in MODEL_KEYS else ()
-        for column in key + UNIQUE_COLUMNS.get(name, ()):
-            add(name, column, "unique", check_unique(df, column))
-        required = key + REQUIRED_VALUES.get(name, ())
-        found.append(null_counts(df, required).select(
-            F.lit(name).alias("model_name"), "column_name", F.lit("not_null").alias("test_name"),
-            F.col("null_rows").alias("failures")))
+        key = MODEL_KEYS.get(name)
+        for column in ((key,) if key else ()) + UNIQUE_COLUMNS.get(name, ()):
+            values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            tests = {"unique": F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1))}
+            if column == key:
+                tests["not_null"] = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).cast("bigint")
+            counts = values.agg(*(count.alias(test) for test, count in tests.items()))
+            add(name, counts.unpivot([], list(tests), "test", "failures"), F.lit(column), F.col("test"))
+        if name in REQUIRED_VALUES:
+            counts = null_counts(df, REQUIRED_VALUES[name]).withColumnRenamed("null_rows", "failures")
+            add(name, counts, F.col("column_name"), F.lit("not_null"))
     if {"stg_subcategories", "stg_categories"} <= set(models):
-        add("stg_subcategories", "category_id", "relationships", check_relationships(
-            models["stg_subcategories"], "category_id", models["stg_categories"], "category_id"))
+        orphans = check_relationships(models["stg_subcategories"], "category_id", models["stg_categories"], "category_id")
+        add("stg_subcategories", orphans.agg(F.count(F.lit(1)).alias("failures")), F.lit("category_id"), F.lit("relationships"))
     status = F.when(F.col("failures") > 0, "fail").otherwise("pass")
     return reduce(DataFrame.unionByName, found).withColumn("status", status)
 

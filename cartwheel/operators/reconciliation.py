@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import flag
@@ -33,18 +33,22 @@ def order_amounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def compare_totals(totals: list[tuple[str, str, DataFrame, Column]]) -> DataFrame:
-    """Each (measure, model, table, total) against the first model listed for its measure."""
-    def value(df: DataFrame, total: Column) -> DataFrame:
-        return df.agg(total.cast(AMOUNT).alias("value"))
+    """Each (measure, model, table, total) against the first model listed for its measure.
 
-    first: dict[str, DataFrame] = {}
-    rows = []
+    All totals of one table are taken in one pass over it.
+    """
+    tables: dict[int, tuple[DataFrame, list[Column]]] = {}
+    measures = set()
     for measure, model, df, total in totals:
-        own = value(df, total)
-        base = first.setdefault(measure, own).scalar()
-        rows.append(own.select(F.lit(measure).alias("measure"), F.lit(model).alias("model_name"), "value",
-                               (F.col("value") - base).cast(AMOUNT).alias("difference")))
-    return reduce(DataFrame.unionByName, rows).withColumn("agrees", flag(F.col("difference") == 0))
+        tables.setdefault(id(df), (df, []))[1].append(F.struct(
+            F.lit(measure).alias("measure"), F.lit(model).alias("model_name"), total.cast(AMOUNT).alias("value"),
+            F.lit(measure not in measures).alias("first")))
+        measures.add(measure)
+    values = reduce(DataFrame.unionByName, [df.agg(F.array(*own).alias("totals")).select(F.inline("totals"))
+                                            for df, own in tables.values()])
+    base = F.max(F.when(F.col("first"), F.col("value"))).over(Window.partitionBy("measure"))
+    difference = (F.col("value") - base).cast(AMOUNT)
+    return values.select("measure", "model_name", "value", difference.alias("difference"), flag(difference == 0).alias("agrees"))
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:

@@ -358,8 +358,7 @@ def metric_profit_margin(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net revenue and distinct orders by fiscal quarter, customer region and product category."""
-    (customers,) = _src(spark, base_dir, "raw_customers")
-    return analyses.star_revenue(_sold_lines(spark, base_dir, "inner"), customers)
+    return analyses.star_revenue(*_src(spark, base_dir, "raw_order_items", "raw_orders", "raw_products", "raw_customers"))
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
