@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_top_products_cover_every_clear_leader(spark, data_dir):
 def test_date_filter_reaches_the_orders_scan(spark, data_dir):
     plan = physical_plan(queries.revenue_by_category(spark, f"{data_dir}/sf0.001"))
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
+
+
+@pytest.mark.parametrize("name", ["kpis_by_calendar_level"])
+def test_orders_are_told_apart_without_a_table_of_all_of_them(spark, data_dir, name):
+    # Rows of an order meet in the join already; a hash table of orders would fill a task's memory.
+    plan = physical_plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
+    keys = re.findall(r"\) HashAggregate.*\nInput.*\nKeys.*: \[(.*)\]", plan)
+    assert keys and not any("order_id" in k for k in keys)
