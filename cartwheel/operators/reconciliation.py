@@ -22,8 +22,13 @@ def order_amounts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     newest = latest_per_key(orders.select("order_id", "subtotal", "tax_amount", "shipping_cost", "discount_amount",
                                           "total_amount", "_loaded_at"), "order_id", "_loaded_at")
-    once = lines.select("order_item_id", "order_id", "line_total").distinct()
-    sums = once.groupBy("order_id").agg(F.sum("line_total").cast("decimal(22,2)").alias("lines_total"))
+    # One sort by order and line tells copies and the last line of each order, which then takes the order's total.
+    in_order = Window.partitionBy("order_id").orderBy("order_item_id", "line_total")
+    line = F.struct("order_item_id", "line_total")
+    once = lines.select("order_id", F.when(~F.lag(line).over(in_order).eqNullSafe(line), F.col("line_total")).alias("line_total"),
+                        F.lead(F.lit(True)).over(in_order).isNull().alias("last"))
+    total = F.sum("line_total").over(Window.partitionBy("order_id"))
+    sums = once.select("order_id", "last", total.cast("decimal(22,2)").alias("lines_total")).filter("last").drop("last")
     parts = F.col("subtotal") + F.col("tax_amount") + F.col("shipping_cost") - F.col("discount_amount")
     compared = newest.join(sums, "order_id", "left").select(
         "order_id", "subtotal", "total_amount", "lines_total",
