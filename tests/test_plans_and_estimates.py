@@ -98,7 +98,7 @@ def test_date_filter_reaches_the_orders_scan(spark, data_dir):
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
 
 
-@pytest.mark.parametrize("name", ["kpis_by_calendar_level", "product_pairs", "star_revenue", "order_amount_reconciliation"])
+@pytest.mark.parametrize("name", ["kpis_by_calendar_level", "product_pairs", "star_revenue", "order_amount_reconciliation", "return_rate_by_category"])
 def test_orders_are_told_apart_without_a_table_of_all_of_them(spark, data_dir, name):
     # Rows of an order meet in the join already; a hash table of orders would fill a task's memory.
     plan = physical_plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
