@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from cartwheel.operators.facts import fact_order_items
 from cartwheel.plans import queries
+from cartwheel.sources import read_source
 from cartwheel.testing.compare import duckdb_rows, reference_sql
 
 # Jobs that store tables or run streams are checked through their operators elsewhere.
@@ -103,4 +105,12 @@ def test_orders_are_told_apart_without_a_table_of_all_of_them(spark, data_dir, n
     # Rows of an order meet in the join already; a hash table of orders would fill a task's memory.
     plan = physical_plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
     keys = re.findall(r"\) HashAggregate.*\nInput.*\nKeys.*: \[(.*)\]", plan)
-    assert keys and not any("order_id" in k for k in keys)
+    assert "Window" in plan and not any("order_id" in k for k in keys)
+
+
+def test_lines_are_brought_together_by_month_before_their_amounts_are_derived(spark, data_dir):
+    lines, orders, products = (read_source(spark, f"{data_dir}/sf0.001", f"raw_{t}") for t in ("order_items", "orders", "products"))
+    plan = physical_plan(fact_order_items(lines, orders, products, ["order_year", "order_month"]))
+    moved = re.findall(r"\) Exchange\nInput.*: \[(.*)\]\nArguments: .*REBALANCE", plan)
+    assert len(moved) == 1 and "order_month" in moved[0]
+    assert not any(amount in moved[0] for amount in ("net_line_total", "cost_total", "profit"))
