@@ -7,8 +7,8 @@ import re
 import pytest
 
 from cartwheel.operators.facts import fact_order_items
-from cartwheel.plans import queries
-from cartwheel.sources import read_source
+from cartwheel.plans import queries, warehouse
+from cartwheel.sources import SOURCE_NAMES, TableStore, read_source, read_sources
 from cartwheel.testing.compare import duckdb_rows, reference_sql
 
 # Jobs that store tables or run streams are checked through their operators elsewhere.
@@ -114,3 +114,14 @@ def test_lines_are_brought_together_by_month_before_their_amounts_are_derived(sp
     moved = re.findall(r"\) Exchange\nInput.*: \[(.*)\]\nArguments: .*REBALANCE", plan)
     assert len(moved) == 1 and "order_month" in moved[0]
     assert not any(amount in moved[0] for amount in ("net_line_total", "cost_total", "profit"))
+
+
+def test_line_fact_is_stored_by_year_without_moving_its_wide_rows(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    raw = read_sources(spark, base, *SOURCE_NAMES)
+    fact = dict(warehouse.build_models(spark, raw, warehouse.DEFAULT_AS_OF))["fact_order_items"]
+    assert "REBALANCE" not in physical_plan(fact)
+    warehouse.full_refresh(spark, base, str(tmp_path), only=["fact_order_items"])
+    store = TableStore(spark, str(tmp_path))
+    assert store.partitioning("fact_order_items") == ["order_year"]
+    assert store.read("fact_order_items").count() == fact.count()
