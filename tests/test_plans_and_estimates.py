@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cartwheel.operators.facts import fact_order_items
+from cartwheel.operators.reports import product_line_summary
 from cartwheel.plans import queries, warehouse
 from cartwheel.sources import SOURCE_NAMES, TableStore, read_source, read_sources
 from cartwheel.testing.compare import duckdb_rows, reference_sql
@@ -125,3 +126,11 @@ def test_line_fact_is_stored_by_year_without_moving_its_wide_rows(spark, data_di
     store = TableStore(spark, str(tmp_path))
     assert store.partitioning("fact_order_items") == ["order_year"]
     assert store.read("fact_order_items").count() == fact.count()
+
+
+def test_product_report_moves_the_parts_of_an_amount_and_not_the_amount(spark, data_dir):
+    lines, orders = (read_source(spark, f"{data_dir}/sf0.001", f"raw_{t}") for t in ("order_items", "orders"))
+    plan = physical_plan(product_line_summary(lines.hint("merge"), orders))
+    moved = re.findall(r"\) Exchange\nInput.*: \[(.*)\]\nArguments: hashpartitioning\(order_id", plan)
+    assert len(moved) == 2 and "unit_price" in moved[0]
+    assert not any("net#" in columns for columns in moved)
