@@ -5,11 +5,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartwheel.operators.facts import fact_order_items
+from cartwheel.operators.facts import fact_order_items, fact_orders
 from cartwheel.operators.reports import product_line_summary
+from cartwheel.operators.staging import stg_orders
 from cartwheel.plans import queries, warehouse
 from cartwheel.sources import SOURCE_NAMES, TableStore, read_source, read_sources
+from cartwheel.sources.store import OPEN_FILES
 from cartwheel.testing.compare import duckdb_rows, reference_sql
 
 # Jobs that store tables or run streams are checked through their operators elsewhere.
@@ -128,6 +131,29 @@ def test_line_fact_is_stored_by_year_without_moving_its_wide_rows(spark, data_di
     assert store.read("fact_order_items").count() == fact.count()
 
 
+def test_order_fact_is_written_by_the_tasks_that_read_the_orders(spark, data_dir, tmp_path):
+    orders = stg_orders(read_source(spark, f"{data_dir}/sf0.001", "raw_orders"))
+    store = TableStore(spark, str(tmp_path))
+    warehouse.write_all(store, [("fact_orders", fact_orders(orders.repartition(3)))])
+    stored = spark.table(store.table("fact_orders"))
+    files = stored.groupBy("order_year").agg(F.countDistinct("_metadata.file_path").alias("files")).collect()
+    assert files and all(r.files == 3 for r in files)  # one of each task: rows of a year were not brought together
+    assert sorted(map(str, store.read("fact_orders").collect())) == sorted(map(str, fact_orders(orders).collect()))
+
+
+def test_tasks_write_several_partitions_without_sorting_by_them(spark, tmp_path):
+    spark.conf.unset(OPEN_FILES)
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 100, 1, 1).select("id", (F.col("id") % 20).alias("part"))
+    store.write("numbers", rows, ["part"], spread=True)  # more partitions than files are open at once
+    assert int(spark.conf.get(OPEN_FILES)) > 1
+    assert sorted(map(tuple, store.read("numbers").collect())) == [(i, i % 20) for i in range(100)]
+    spark.conf.set(OPEN_FILES, 3)
+    TableStore(spark, str(tmp_path))
+    assert spark.conf.get(OPEN_FILES) == "3"  # the session's own choice stays
+    spark.conf.unset(OPEN_FILES)
+
+
 def test_product_report_moves_the_parts_of_an_amount_and_not_the_amount(spark, data_dir):
     lines, orders = (read_source(spark, f"{data_dir}/sf0.001", f"raw_{t}") for t in ("order_items", "orders"))
     plan = physical_plan(product_line_summary(lines.hint("merge"), orders))
