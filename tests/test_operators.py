@@ -106,6 +106,18 @@ def test_product_sold_only_on_cancelled_order(spark):
     assert sold_only["P1"].total_revenue is None and sold_only["P1"].total_orders == 0
 
 
+def test_product_report_counts_an_order_once_and_each_of_its_customers(spark):
+    orders = rows(spark, "raw_orders", [
+        dict(order_id="O1", order_date="2024-01-01", customer_id=c, status="delivered") for c in ("C1", "C2", None)])
+    lines = rows(spark, "raw_order_items", [
+        dict(order_item_id=str(i), order_id=order, product_id="P1", quantity=1, unit_price=2, discount_pct=0)
+        for i, order in enumerate(["O1", "O1", None, None])])
+    products = rows(spark, "raw_products", [dict(product_id="P1", product_name="p", unit_cost=1, list_price=2)])
+    report = rpt_product_performance(products, lines, orders).first()
+    assert (report.total_orders, report.unique_customers) == (2, 2)  # lines without an order count as one
+    assert (report.total_quantity_sold, report.total_revenue) == (8, Decimal("16"))
+
+
 def test_customer_tiers(spark):
     counts = {"C0": 0, "C2": 2, "C3": 3, "C5": 5, "C6": 6}
     customers = rows(spark, "raw_customers", [

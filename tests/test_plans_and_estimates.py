@@ -160,3 +160,10 @@ def test_product_report_moves_the_parts_of_an_amount_and_not_the_amount(spark, d
     moved = re.findall(r"\) Exchange\nInput.*: \[(.*)\]\nArguments: hashpartitioning\(order_id", plan)
     assert len(moved) == 2 and "unit_price" in moved[0]
     assert not any("net#" in columns for columns in moved)
+
+
+def test_product_report_tells_orders_apart_without_a_table_of_all_of_them(spark, data_dir):
+    lines, orders = (read_source(spark, f"{data_dir}/sf0.001", f"raw_{t}") for t in ("order_items", "orders"))
+    plan = physical_plan(product_line_summary(lines, orders))
+    keys = re.findall(r"\) (?:Object)?HashAggregate.*\nInput.*\nKeys.*: \[(.*)\]", plan)
+    assert keys and not any("order_id" in k for k in keys)
