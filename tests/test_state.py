@@ -52,6 +52,18 @@ def test_replacing_partitions_leaves_the_files_of_others(spark):
     assert len(before & _files(store, "t")) == 1
 
 
+def test_storing_a_partitioned_table_reads_none_of_its_rows(spark):
+    store, context = TableStore(spark, fresh_dir()), spark.sparkContext
+    df = spark.range(9).select("id", F.when(F.col("id") < 6, F.col("id") % 2).alias("part"))
+    context.setJobGroup("store", "store a table")
+    store.write("t", df, ["part"], spread=True)
+    context.setJobGroup("other", "read it")
+    assert len(context.statusTracker().getJobIdsForGroup("store")) == 1  # the write itself
+    assert store.read("t").count() == 9 and store.read("t").where("part IS NULL").count() == 3
+    store.replace_partitions("t", spark.createDataFrame([(7, None)], df.schema))  # rows without a value have a partition too
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4, 5, 7]
+
+
 def _snapshot_source(spark, run_time, ids, updated=()):
     data = [(i, f"{i}@x" if i not in updated else f"{i}@new", run_time) for i in ids]
     return spark.createDataFrame(data, "customer_id string, email string, updated_at timestamp_ntz")
