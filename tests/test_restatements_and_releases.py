@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cartwheel.operators.analyses import customer_tier_history, revenue_restatement_monthly, sku_rationalization
+from cartwheel.operators.sources_audit import row_counts
 from cartwheel.plans import warehouse
 from cartwheel.sources import SOURCE_NAMES, TableStore
 
@@ -121,6 +122,17 @@ def test_only_models_that_pass_are_released(spark):
     assert store.read("candidate_fact_order_items").first().quantity == 0
 
 
+def test_a_release_counts_old_and_new_versions_once(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(warehouse, "row_counts", lambda tables: counted.append(len(tables)) or row_counts(tables))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="cartwheel-test-"))
+    store.write("dim_store", spark.range(3))
+    found = {r.model_name: tuple(r)[3:] for r in warehouse.tested_release(store, raw_shop(spark, [1])).collect()}
+    assert counted == [1, 10]
+    assert found["dim_store"] == (3, 0, 0) and found["fact_orders"] == (None, 1, 1)
+    assert {name: store.read(name).count() for name in found} == {name: after for name, (_, _, after) in found.items()}
+
+
 def test_a_failed_release_leaves_all_published_tables(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="cartwheel-test-"))
     for name, n in (("a", 1), ("b", 2), ("new_a", 3)):
