@@ -62,6 +62,13 @@ def test_column_profile_compares_by_value(spark):
                      "d": (3, 1, 2, "9.00", "10.50")}
 
 
+def test_column_profile_of_repeated_missing_and_no_rows(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), (None, None), ("A ", None)], "t string, n int")
+    found = {r.column_name: tuple(r)[2:] for r in column_profile("x", df).collect()}
+    assert found == {"t": (4, 1, 2, "A ", "a"), "n": (4, 4, 0, None, None)}
+    assert {tuple(r)[1:] for r in column_profile("x", df.limit(0)).collect()} == {("t", 0, 0, 0, None, None), ("n", 0, 0, 0, None, None)}
+
+
 def test_column_tests_count_repeats_missing_values_and_orphans(spark):
     subcategories = spark.createDataFrame([("S1", "C1"), ("S1", "C9"), ("S1", None), (None, "C1")],
                                           "subcategory_id string, category_id string")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.facts import fact_order_items, fact_orders
+from cartwheel.operators.reconciliation import column_profile
 from cartwheel.operators.reports import product_line_summary
 from cartwheel.operators.staging import stg_orders
 from cartwheel.plans import queries, warehouse
@@ -167,3 +168,9 @@ def test_product_report_tells_orders_apart_without_a_table_of_all_of_them(spark,
     plan = physical_plan(product_line_summary(lines, orders))
     keys = re.findall(r"\) (?:Object)?HashAggregate.*\nInput.*\nKeys.*: \[(.*)\]", plan)
     assert keys and not any("order_id" in k for k in keys)
+
+
+def test_column_profile_holds_the_values_of_one_column_in_a_task(spark, data_dir):
+    lines = read_source(spark, f"{data_dir}/sf0.001", "raw_order_items")
+    read = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(column_profile("raw_order_items", lines)))
+    assert sorted(x.split(":")[0] for x in read if x.count(":") == 1) == sorted(lines.columns)
